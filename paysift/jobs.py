@@ -10,7 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paysift.operators import dashboard as dash
 from paysift.operators import diagnostics as dx
+from paysift.operators import enrich as en
+from paysift.operators import measures as ms
+from paysift.operators import payers as py
+from paysift.operators import segments as sg
 from paysift.operators import versions as vx
 from paysift.sources import Star
 
@@ -19,6 +24,16 @@ def _settled(star: Star) -> DataFrame:
     return vx.settled_payments(vx.current_payments(star.payments))
 
 
+def _enriched(star: Star) -> DataFrame:
+    return en.enriched_payments(_settled(star), star.banks, star.payment_modes, star.devices,
+                                star.failure_reasons)
+
+
+# Selection used by the filtered-view job: two banks and two modes.
+SAMPLE_BANKS = ["Nilgiri Commerce Bank", "Aravali Union Bank"]
+SAMPLE_MODES = ["UPI", "Net Banking"]
+
+
 # --- payment versions -------------------------------------------------------
 
 def current_payments(spark: SparkSession, root: str) -> DataFrame:
@@ -98,3 +113,117 @@ def monthly_bank_trend(spark: SparkSession, root: str) -> DataFrame:
 def failure_reason_share(spark: SparkSession, root: str) -> DataFrame:
     star = Star(spark, root)
     return dx.failure_reason_share(_settled(star), star.failure_reasons)
+
+
+# --- enriched view and dashboard datasets ------------------------------------
+
+def enriched_payments(spark: SparkSession, root: str) -> DataFrame:
+    return _enriched(Star(spark, root))
+
+
+def filter_options(spark: SparkSession, root: str) -> DataFrame:
+    return en.filter_options(_enriched(Star(spark, root)))
+
+
+def filtered_view(spark: SparkSession, root: str) -> DataFrame:
+    return en.filtered_view(_enriched(Star(spark, root)), SAMPLE_BANKS, SAMPLE_MODES)
+
+
+def fail_rate_by_keys(spark: SparkSession, root: str) -> DataFrame:
+    return dash.fail_rate_by_keys(_enriched(Star(spark, root)), ["mode_name", "device"])
+
+
+def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
+    return dash.kpi_summary(en.filtered_view(_enriched(Star(spark, root))))
+
+
+def worst_bank(spark: SparkSession, root: str) -> DataFrame:
+    return dash.worst_bank(_enriched(Star(spark, root)))
+
+
+def ranked_bank_rates(spark: SparkSession, root: str) -> DataFrame:
+    return dash.ranked_bank_rates(_enriched(Star(spark, root)))
+
+
+def ranked_device_rates(spark: SparkSession, root: str) -> DataFrame:
+    return dash.ranked_device_rates(_enriched(Star(spark, root)))
+
+
+def hourly_series(spark: SparkSession, root: str) -> DataFrame:
+    return dash.hourly_series(_enriched(Star(spark, root)))
+
+
+def weekday_hour_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    return dash.weekday_hour_heatmap(_enriched(Star(spark, root)))
+
+
+def monthly_series(spark: SparkSession, root: str) -> DataFrame:
+    return dash.monthly_series(_enriched(Star(spark, root)))
+
+
+def reason_counts(spark: SparkSession, root: str) -> DataFrame:
+    return dash.reason_counts(_enriched(Star(spark, root)))
+
+
+def pocket_summary(spark: SparkSession, root: str) -> DataFrame:
+    return dash.pocket_summary(_enriched(Star(spark, root)))
+
+
+def inr_loss_labels(spark: SparkSession, root: str) -> DataFrame:
+    return dash.inr_loss_labels(_enriched(Star(spark, root)))
+
+
+# --- bank measures --------------------------------------------------------------
+
+def bank_rate_lift(spark: SparkSession, root: str) -> DataFrame:
+    return ms.bank_rate_lift(_enriched(Star(spark, root)))
+
+
+def bank_loss_share(spark: SparkSession, root: str) -> DataFrame:
+    return ms.bank_loss_share(_enriched(Star(spark, root)))
+
+
+def rate_confidence_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return ms.rate_confidence_intervals(_enriched(Star(spark, root)))
+
+
+def bank_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return ms.bank_scorecard(_enriched(Star(spark, root)))
+
+
+def pocket_reason_mix(spark: SparkSession, root: str) -> DataFrame:
+    return ms.pocket_reason_mix(_enriched(Star(spark, root)))
+
+
+def failure_cube(spark: SparkSession, root: str) -> DataFrame:
+    return ms.failure_cube(_enriched(Star(spark, root)))
+
+
+# --- merchants, cities and payers ---------------------------------------------
+
+def failure_by_merchant_category(spark: SparkSession, root: str) -> DataFrame:
+    star = Star(spark, root)
+    return sg.failure_by_merchant_category(_settled(star), star.merchants)
+
+
+def merchant_loss_ranking(spark: SparkSession, root: str) -> DataFrame:
+    star = Star(spark, root)
+    return sg.merchant_loss_ranking(_settled(star), star.merchants)
+
+
+def failure_by_payer_city(spark: SparkSession, root: str) -> DataFrame:
+    star = Star(spark, root)
+    return sg.failure_by_payer_city(_settled(star), star.users)
+
+
+def user_failure_profile(spark: SparkSession, root: str) -> DataFrame:
+    return py.user_failure_profile(_settled(Star(spark, root)))
+
+
+def payer_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return py.payer_sessions(_settled(Star(spark, root)))
+
+
+def retry_recovery(spark: SparkSession, root: str) -> DataFrame:
+    star = Star(spark, root)
+    return py.retry_recovery(_settled(star), star.banks)
