@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from paysift.operators import dashboard as dash
 from paysift.operators import diagnostics as dx
 from paysift.operators import enrich as en
+from paysift.operators import feed as fd
 from paysift.operators import measures as ms
 from paysift.operators import payers as py
+from paysift.operators import quality as qc
 from paysift.operators import segments as sg
 from paysift.operators import versions as vx
+from paysift.schemas import PRIMARY_KEYS
 from paysift.sources import Star
 
 
@@ -227,3 +230,76 @@ def payer_sessions(spark: SparkSession, root: str) -> DataFrame:
 def retry_recovery(spark: SparkSession, root: str) -> DataFrame:
     star = Star(spark, root)
     return py.retry_recovery(_settled(star), star.banks)
+
+
+# --- data quality ---------------------------------------------------------------
+
+def _tables(star: Star, names) -> dict[str, DataFrame]:
+    return {n: star.table(n) for n in names}
+
+
+def _lookups(star: Star) -> dict[str, DataFrame]:
+    return _tables(star, ["users", "banks", "payment_modes", "devices", "merchants", "failure_reasons"])
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    star = Star(spark, root)
+    return qc.table_row_counts(_tables(star, ["banks", "payment_modes", "devices", "failure_reasons", "merchants",
+                                              "users", "payments", "payment_feed"]))
+
+
+def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    return qc.check_primary_keys(_tables(Star(spark, root), PRIMARY_KEYS))
+
+
+def check_unique_names(spark: SparkSession, root: str) -> DataFrame:
+    return qc.check_unique_names(_tables(Star(spark, root), ["banks", "payment_modes"]))
+
+
+def null_counts(spark: SparkSession, root: str) -> DataFrame:
+    return qc.null_counts(_tables(Star(spark, root), PRIMARY_KEYS))
+
+
+def orphan_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    star = Star(spark, root)
+    return qc.orphan_foreign_keys(star.payments, _lookups(star))
+
+
+def status_domain_violations(spark: SparkSession, root: str) -> DataFrame:
+    return qc.status_domain_violations(Star(spark, root).payments)
+
+
+def text_length_violations(spark: SparkSession, root: str) -> DataFrame:
+    return qc.text_length_violations(_tables(Star(spark, root), PRIMARY_KEYS))
+
+
+def reason_consistency(spark: SparkSession, root: str) -> DataFrame:
+    return qc.reason_consistency(_settled(Star(spark, root)))
+
+
+# --- raw feed -------------------------------------------------------------------
+
+def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    star = Star(spark, root)
+    return fd.feed_quarantine(star.payment_feed, _lookups(star))
+
+
+def feed_type_violations(spark: SparkSession, root: str) -> DataFrame:
+    star = Star(spark, root)
+    return fd.feed_type_violations(star.payment_feed, _lookups(star))
+
+
+def feed_batch_audit(spark: SparkSession, root: str) -> DataFrame:
+    star = Star(spark, root)
+    return fd.feed_batch_audit(star.payment_feed, _lookups(star), star.payments)
+
+
+def upsert_feed_into_payments(spark: SparkSession, root: str) -> DataFrame:
+    star = Star(spark, root)
+    valid = fd.ingest_payment_feed(star.payment_feed, _lookups(star))
+    return fd.upsert_feed_into_payments(vx.current_payments(star.payments), valid)
+
+
+def ingest_payment_feed(spark: SparkSession, root: str) -> DataFrame:
+    star = Star(spark, root)
+    return fd.ingest_payment_feed(star.payment_feed, _lookups(star))
