@@ -14,9 +14,14 @@ from paysift.operators import dashboard as dash
 from paysift.operators import diagnostics as dx
 from paysift.operators import enrich as en
 from paysift.operators import feed as fd
+from paysift.operators import approx as ap
 from paysift.operators import measures as ms
+from paysift.operators import model as ml
 from paysift.operators import payers as py
 from paysift.operators import quality as qc
+from paysift.operators import risk as rk
+from paysift.operators import series as se
+from paysift.operators import synth as sy
 from paysift.operators import segments as sg
 from paysift.operators import versions as vx
 from paysift.schemas import PRIMARY_KEYS
@@ -303,3 +308,77 @@ def upsert_feed_into_payments(spark: SparkSession, root: str) -> DataFrame:
 def ingest_payment_feed(spark: SparkSession, root: str) -> DataFrame:
     star = Star(spark, root)
     return fd.ingest_payment_feed(star.payment_feed, _lookups(star))
+
+
+# --- series -------------------------------------------------------------------
+
+def daily_failure_series(spark: SparkSession, root: str) -> DataFrame:
+    return se.daily_failure_series(_settled(Star(spark, root)))
+
+
+def hourly_anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return se.hourly_anomaly_alerts(_settled(Star(spark, root)))
+
+
+# --- approximate and sampled ------------------------------------------------------
+
+def approx_distinct_payers_by_bank(spark: SparkSession, root: str) -> DataFrame:
+    star = Star(spark, root)
+    return ap.approx_distinct_payers_by_bank(_settled(star), star.banks)
+
+
+def approx_amount_quantiles_by_mode(spark: SparkSession, root: str) -> DataFrame:
+    return ap.approx_amount_quantiles_by_mode(_enriched(Star(spark, root)))
+
+
+def approx_top_failing_merchants(spark: SparkSession, root: str) -> DataFrame:
+    return ap.approx_top_failing_merchants(_settled(Star(spark, root)))
+
+
+def stratified_sample_payments(spark: SparkSession, root: str) -> DataFrame:
+    return ap.stratified_sample_payments(_settled(Star(spark, root)), 0.01, seed=7)
+
+
+# --- risk rules and synthetic payments ---------------------------------------------
+
+def score_failure_risk(spark: SparkSession, root: str) -> DataFrame:
+    return rk.score_failure_risk(_enriched(Star(spark, root)))
+
+
+def reason_weights(spark: SparkSession, root: str) -> DataFrame:
+    return rk.reason_weights(_enriched(Star(spark, root)))
+
+
+def weighted_reason_choice(spark: SparkSession, root: str) -> DataFrame:
+    view = _enriched(Star(spark, root))
+    failed = rk.reason_weights(view.where("is_failed"))
+    return rk.weighted_reason_choice(failed, seed=91)
+
+
+def risk_calibration(spark: SparkSession, root: str) -> DataFrame:
+    return rk.risk_calibration(_enriched(Star(spark, root)))
+
+
+def assign_amount(spark: SparkSession, root: str) -> DataFrame:
+    return sy.assign_amount(_enriched(Star(spark, root)), seed=91)
+
+
+def assign_outcome(spark: SparkSession, root: str) -> DataFrame:
+    return sy.assign_outcome(_enriched(Star(spark, root)), seed=91)
+
+
+def synthesize_star(spark: SparkSession, root: str) -> DataFrame:
+    """Synthetic payments over the star's lookups, as many as the payments table holds."""
+    star = Star(spark, root)
+    rows = star.payments.count()
+    return sy.synthesize_star(spark, rows, _lookups(star), seed=91)["payments"]
+
+
+# --- failure model ---------------------------------------------------------------
+
+def learn_failure_model(spark: SparkSession, root: str) -> DataFrame:
+    return ml.learn_failure_model(_enriched(Star(spark, root)))
+
+
+def predict_failure_holdout(spark: SparkSession, root: str) -> DataFrame:
+    return ml.predict_failure_holdout(_enriched(Star(spark, root)))
