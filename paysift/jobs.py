@@ -25,7 +25,12 @@ from paysift.operators import synth as sy
 from paysift.operators import segments as sg
 from paysift.operators import versions as vx
 from paysift.schemas import PRIMARY_KEYS
+from paysift.plans import exports as ex
+from paysift.plans import incremental as inc
+from paysift.plans import load as ld
+from paysift.plans import reports as rp
 from paysift.sources import Star
+from paysift.sources.storage import new_run_dir
 
 
 def _settled(star: Star) -> DataFrame:
@@ -382,3 +387,58 @@ def learn_failure_model(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_failure_holdout(spark: SparkSession, root: str) -> DataFrame:
     return ml.predict_failure_holdout(_enriched(Star(spark, root)))
+
+
+# --- jobs that write ------------------------------------------------------------
+
+def load_star_all_or_nothing(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the star built from the raw feed and publish it; raises LoadRejected on any violation."""
+    star = Star(spark, root)
+    return ld.load_star_all_or_nothing(spark, star.payment_feed, _lookups(star), new_run_dir(spark, "star"))
+
+
+def export_payments_csv(spark: SparkSession, root: str) -> DataFrame:
+    path = new_run_dir(spark, "payments_csv")
+    ex.write_payments_csv(vx.current_payments(Star(spark, root).payments), path)
+    return ex.read_payments_csv_text(spark, path)
+
+
+def write_month_partitioned_payments(spark: SparkSession, root: str) -> DataFrame:
+    base = new_run_dir(spark, "payments_by_month")
+    ex.write_month_partitioned(spark, _settled(Star(spark, root)), base)
+    return ex.read_month_partitioned(spark, base)
+
+
+def export_to_relational_db(spark: SparkSession, root: str) -> DataFrame:
+    """Load into an embedded in-memory Derby database that only this process can see."""
+    import uuid
+    star = Star(spark, root)
+    tables = _lookups(star)
+    tables["payments"] = vx.current_payments(star.payments)
+    url = f"jdbc:derby:memory:paysift_{uuid.uuid4().hex};create=true"
+    return ex.export_to_relational_db(spark, tables, url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+
+
+def failure_diagnostics_report(spark: SparkSession, root: str) -> DataFrame:
+    star = Star(spark, root)
+    return rp.write_failure_diagnostics(spark, _settled(star), _lookups(star), new_run_dir(spark, "diagnostics"))
+
+
+def dashboard_datasets(spark: SparkSession, root: str) -> DataFrame:
+    return rp.write_dashboard_datasets(spark, _enriched(Star(spark, root)), new_run_dir(spark, "dashboard"),
+                                       SAMPLE_BANKS, SAMPLE_MODES)
+
+
+def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The quality report, written with the offending rows; returned rather than raised on."""
+    star = Star(spark, root)
+    tables = _tables(star, list(PRIMARY_KEYS) + ["payment_feed"])
+    return rp.write_quality_report(spark, tables, _settled(star), new_run_dir(spark, "quality"),
+                                   fail_on_error=False)
+
+
+def incremental_daily_aggregates(spark: SparkSession, root: str) -> DataFrame:
+    star = Star(spark, root)
+    valid = fd.ingest_payment_feed(star.payment_feed, _lookups(star))
+    return inc.maintain_daily_aggregates(spark, vx.current_payments(star.payments), valid,
+                                         new_run_dir(spark, "daily_aggregates"))

@@ -115,3 +115,12 @@ FROM (SELECT *, row_number() OVER (PARTITION BY txn_id
       FROM versions)
 WHERE rn = 1
 """
+
+INCREMENTAL_DAILY_AGGREGATES = f"""
+WITH merged AS ({UPSERT_FEED_INTO_PAYMENTS})
+SELECT txn_time::DATE AS txn_date, bank_id, mode_id, count(*)::BIGINT AS total,
+       count(*) FILTER (WHERE upper(trim(status)) = 'FAILED')::BIGINT AS failed,
+       coalesce(sum(amount) FILTER (WHERE upper(trim(status)) = 'FAILED'), 0)::DECIMAL(22,2) AS revenue_lost
+FROM merged WHERE upper(trim(status)) IN ('SUCCESS', 'FAILED')
+GROUP BY 1, 2, 3
+"""
