@@ -30,6 +30,8 @@ from paysift.plans import incremental as inc
 from paysift.plans import load as ld
 from paysift.plans import reports as rp
 from paysift.sources import Star
+from paysift.streaming import aggregates as sa
+from paysift.streaming import versions as sv
 from paysift.sources.storage import new_run_dir
 
 
@@ -442,3 +444,23 @@ def incremental_daily_aggregates(spark: SparkSession, root: str) -> DataFrame:
     valid = fd.ingest_payment_feed(star.payment_feed, _lookups(star))
     return inc.maintain_daily_aggregates(spark, vx.current_payments(star.payments), valid,
                                          new_run_dir(spark, "daily_aggregates"))
+
+
+# --- streaming (run over what the source holds, then read the kept state) ----------
+
+def stream_ingest_payments(spark: SparkSession, root: str) -> DataFrame:
+    return sv.stream_ingest_payments(spark, sv.source_glob(root), new_run_dir(spark, "stream_ingest"))
+
+
+def stream_failure_windows(spark: SparkSession, root: str) -> DataFrame:
+    return sa.stream_failure_windows(spark, sv.source_glob(root), new_run_dir(spark, "stream_windows"))
+
+
+def stream_bank_totals(spark: SparkSession, root: str) -> DataFrame:
+    return sa.stream_bank_totals(spark, sv.source_glob(root), new_run_dir(spark, "stream_bank_totals"),
+                                 Star(spark, root).banks)
+
+
+def stream_bank_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return sa.stream_bank_alerts(spark, sv.source_glob(root), new_run_dir(spark, "stream_bank_alerts"),
+                                 Star(spark, root).banks)
