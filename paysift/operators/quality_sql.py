@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the data-quality checks."""
 
+from paysift.operators.feed_sql import FEED_TYPE_VIOLATIONS
 from paysift.operators.versions_sql import SETTLED_CTE
 from paysift.schemas import FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED_COLUMNS, TEXT_LIMITS
 
@@ -57,3 +58,25 @@ SELECT count(*) FILTER (WHERE status = 'FAILED' AND reason_id IS NULL)::BIGINT A
        count(*)::BIGINT AS settled_rows
 FROM settled_payments
 """
+
+DATA_QUALITY_REPORT = f"""
+WITH pk AS ({CHECK_PRIMARY_KEYS}), un AS ({CHECK_UNIQUE_NAMES}), nc AS ({NULL_COUNTS}),
+fk AS ({ORPHAN_FOREIGN_KEYS}), sd AS ({STATUS_DOMAIN_VIOLATIONS}), tl AS ({TEXT_LENGTH_VIOLATIONS}),
+rc AS ({REASON_CONSISTENCY}), ft AS ({FEED_TYPE_VIOLATIONS}),
+r AS (
+    SELECT table_name, 'primary_key' AS rule, null_keys + excess_rows AS violations FROM pk
+    UNION ALL
+    SELECT v.t, 'unique', coalesce((SELECT sum(rows) FROM un WHERE un.table_name = v.t), 0)
+    FROM (VALUES ('banks'), ('payment_modes')) AS v(t)
+    UNION ALL SELECT table_name, 'not_null', sum(null_rows) FROM nc GROUP BY table_name
+    UNION ALL SELECT 'payments', 'foreign_key', sum(orphan_rows) FROM fk
+    UNION ALL SELECT 'payments', 'domain', coalesce(sum(rows), 0) FROM sd
+    UNION ALL SELECT 'payment_feed', 'type', sum(bad_cells) FROM ft
+    UNION ALL SELECT table_name, 'length', sum(violations) FROM tl GROUP BY table_name
+    UNION ALL SELECT 'payments', 'reason_consistency', failed_without_reason + success_with_reason FROM rc
+)
+SELECT table_name, rule, violations::BIGINT AS violations,
+       CASE WHEN rule = 'reason_consistency' THEN 'warning' ELSE 'error' END AS severity,
+       violations = 0 AS passed
+FROM r
+"""
