@@ -24,8 +24,10 @@ from paysift.operators import series as se
 from paysift.operators import synth as sy
 from paysift.operators import segments as sg
 from paysift.operators import versions as vx
-from paysift.schemas import PRIMARY_KEYS
+from paysift.plans.publish import read_published
+from paysift.schemas import PAYMENTS, PRIMARY_KEYS
 from paysift.plans import exports as ex
+from paysift.plans import feed_load as fl
 from paysift.plans import incremental as inc
 from paysift.plans import load as ld
 from paysift.plans import reports as rp
@@ -307,14 +309,21 @@ def feed_batch_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_feed_into_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the current payments, merge every valid feed row into them, return the merged table."""
     star = Star(spark, root)
+    base = new_run_dir(spark, "merged_payments")
+    fl.publish_payments(spark, vx.current_payments(star.payments), base)
     valid = fd.ingest_payment_feed(star.payment_feed, _lookups(star))
-    return fd.upsert_feed_into_payments(vx.current_payments(star.payments), valid)
+    fl.merge_feed_into_payments(spark, base, valid)
+    return read_published(spark, base, "payments", PAYMENTS)
 
 
 def ingest_payment_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Load every batch of the feed into typed and quarantine tables; return the typed rows."""
     star = Star(spark, root)
-    return fd.ingest_payment_feed(star.payment_feed, _lookups(star))
+    target = new_run_dir(spark, "feed")
+    fl.ingest_feed_batches(spark, star.payment_feed, _lookups(star), target)
+    return fl.read_ingested(spark, target)
 
 
 # --- series -------------------------------------------------------------------
