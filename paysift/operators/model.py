@@ -67,12 +67,15 @@ def fit_failure_model(view: DataFrame, l2: float = L2, columns: list[str] = FEAT
                                 F.col("failed").cast("double").alias("w"))
         negative = cells.select(vec.alias("features"), F.lit(0.0).alias("label"),
                                 (F.col("n") - F.col("failed")).cast("double").alias("w"))
-        data = positive.unionByName(negative).where(F.col("w") > 0)
+        # At most two rows per feature cell, however large the data: one cached partition
+        # keeps each optimiser iteration to a single small task.
+        data = positive.unionByName(negative).where(F.col("w") > 0).coalesce(1).cache()
         lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="w", regParam=2 * l2,
                                 elasticNetParam=0.0, standardization=False, fitIntercept=True,
                                 maxIter=max_iter, tol=tol, family="binomial")
         fitted = lr.fit(data)
         coefs = dict(zip(names, (float(x) for x in fitted.coefficients.toArray())))
+        data.unpersist()
         return FailureModel(float(fitted.intercept), coefs)
     finally:
         cells.unpersist()
