@@ -162,6 +162,10 @@ def ranked_bank_rates(spark: SparkSession, root: str) -> DataFrame:
     return dash.ranked_bank_rates(_enriched(Star(spark, root)))
 
 
+def ranked_mode_rates(spark: SparkSession, root: str) -> DataFrame:
+    return dash.ranked_mode_rates(_enriched(Star(spark, root)))
+
+
 def ranked_device_rates(spark: SparkSession, root: str) -> DataFrame:
     return dash.ranked_device_rates(_enriched(Star(spark, root)))
 

@@ -51,6 +51,15 @@ WITH {ENRICHED_CTE}, r AS (
 SELECT *, failure_rate = max(failure_rate) OVER () AS is_worst FROM r ORDER BY failure_rate
 """
 
+RANKED_MODE_RATES = f"""
+WITH {ENRICHED_CTE}, r AS (
+    SELECT mode_name, count(*)::BIGINT AS total, count(*) FILTER (WHERE is_failed)::BIGINT AS failed,
+           {_RATE} AS failure_rate
+    FROM enriched_payments GROUP BY mode_name
+)
+SELECT *, failure_rate = max(failure_rate) OVER () AS is_worst FROM r ORDER BY failure_rate
+"""
+
 RANKED_DEVICE_RATES = f"""
 WITH {ENRICHED_CTE}, r AS (
     SELECT device, count(*)::BIGINT AS total, count(*) FILTER (WHERE is_failed)::BIGINT AS failed,

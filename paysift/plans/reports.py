@@ -72,7 +72,7 @@ def write_dashboard_datasets(spark: SparkSession, enriched: DataFrame, out_dir:
     outputs = {
         "kpi_summary": lambda: dash.kpi_summary(view),
         "ranked_bank_rates": lambda: dash.ranked_bank_rates(view),
-        "ranked_mode_rates": lambda: dash.fail_rate_by_keys(view, ["mode_name"]).orderBy("failure_rate"),
+        "ranked_mode_rates": lambda: dash.ranked_mode_rates(view),
         "ranked_device_rates": lambda: dash.ranked_device_rates(view),
         "hourly_series": lambda: dash.hourly_series(view),
         "weekday_hour_heatmap": lambda: dash.weekday_hour_heatmap(view),

@@ -100,3 +100,11 @@ def test_report_writers_write_every_table(spark, small_root):
     assert len(index) == 11 and index["failure_by_bank"] == 12 and index["status_summary"] == 2
     dash = {r["table_name"]: r["rows"] for r in jobs.dashboard_datasets(spark, small_root).collect()}
     assert dash["weekday_hour_heatmap"] == 7 and dash["kpi_summary"] == 1
+
+
+def test_typed_csv_read_keeps_quoted_commas(spark, scratch):
+    from paysift.sources.csv import read_csv_table, write_csv
+    merchants = frame(spark, "merchants", [(1, 'Made-up "Store", Ltd', None), (2, "  padded  ", "Groceries")])
+    write_csv(merchants, scratch)
+    back = sorted(read_csv_table(spark, "merchants", scratch).collect())
+    assert back == sorted(merchants.collect())
