@@ -10,6 +10,7 @@ payment by a hashed draw of its id, so it is the same however the data is partit
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from paysift.functions import failed_flag, uniform
@@ -41,12 +42,14 @@ def approx_amount_quantiles_by_mode(view: DataFrame, accuracy: int = QUANTILE_AC
 
 
 def approx_top_failing_merchants(settled: DataFrame, min_share: float = 0.02) -> DataFrame:
-    """Merchants holding at least ``min_share`` of failed payments, with their failed count."""
-    failed = settled.where(failed_flag("status"))
-    per = failed.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("approx_failed"))
-    everything = failed.agg(F.count(F.lit(1)).alias("all_failed"))
-    # ``everything`` is a single row.
-    return per.crossJoin(F.broadcast(everything)) \
+    """Merchants holding at least ``min_share`` of failed payments, with their failed count.
+
+    The share's denominator is a whole-frame sum over the per-merchant counts (one row
+    per merchant), so the payments are read once.
+    """
+    per = settled.where(failed_flag("status")).groupBy("merchant_id").agg(F.count(F.lit(1)).alias("approx_failed"))
+    everything = F.sum("approx_failed").over(W.partitionBy())
+    return per.withColumn("all_failed", everything) \
         .where(F.col("approx_failed") >= F.lit(min_share) * F.col("all_failed")) \
         .select("merchant_id", "approx_failed").orderBy(F.col("approx_failed").desc(), "merchant_id")
 

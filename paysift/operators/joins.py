@@ -15,9 +15,20 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
+# Decisions already proven in this process, keyed by (session, plan hash, bound). The
+# answer only chooses between a broadcast and a shuffle join, never changes a result.
+_PROVEN: dict[tuple[int, int, int], bool] = {}
+
+
 def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows; reads at most max_rows + 1 rows."""
-    return dim.limit(max_rows + 1).count() <= max_rows
+    """True when ``dim`` has at most ``max_rows`` rows; reads at most max_rows + 1 rows.
+
+    The bounded count runs once per distinct lookup plan and session.
+    """
+    key = (id(dim.sparkSession), dim.semanticHash(), max_rows)
+    if key not in _PROVEN:
+        _PROVEN[key] = dim.limit(max_rows + 1).count() <= max_rows
+    return _PROVEN[key]
 
 
 def small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
