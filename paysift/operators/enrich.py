@@ -38,10 +38,13 @@ def enriched_payments(settled: DataFrame, banks: DataFrame, modes: DataFrame, de
 
 
 def filter_options(enriched: DataFrame) -> DataFrame:
-    """Distinct bank names (kind 'bank') and mode names (kind 'mode') present, sorted."""
-    banks = enriched.select(F.lit("bank").alias("kind"), F.col("bank_name").alias("value")).distinct()
-    modes = enriched.select(F.lit("mode").alias("kind"), F.col("mode_name").alias("value")).distinct()
-    return banks.unionByName(modes).orderBy("kind", "value")
+    """Distinct bank names (kind 'bank') and mode names (kind 'mode') present, sorted.
+
+    Each row offers both of its names through one explode, so the rows are read once.
+    """
+    pairs = F.array(F.struct(F.lit("bank").alias("kind"), F.col("bank_name").alias("value")),
+                    F.struct(F.lit("mode").alias("kind"), F.col("mode_name").alias("value")))
+    return enriched.select(F.explode(pairs).alias("p")).select("p.*").distinct().orderBy("kind", "value")
 
 
 def _member(col: str, values: Sequence[str] | None):

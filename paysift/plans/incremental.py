@@ -1,17 +1,21 @@
 """A daily (bank, mode) aggregate kept current as feed batches are merged into payments.
 
-State is two tables in the shared folder: the current version of every payment (with
-the fields that order versions) and the aggregate. Each increment of batches:
+State is two tables in the shared folder. The version log holds, per increment, the
+new current version of every payment that increment changed (increment 0 holds the
+starting payments); a payment's current version is its row from the latest increment.
+The aggregate is rewritten per increment; it is small (dates x banks x modes). Each
+increment of batches:
 
 1. picks the newest version per txn_id within the increment;
-2. compares it with the stored version of the same txn_ids (a semi join, so only
-   touched payments are read back from the state);
+2. looks up the current version of just those txn_ids in the log (a semi join against
+   the increment's ids, broadcast when a bounded count proves them small);
 3. turns every change into a retraction of the old version's contribution and an
    addition of the new one, aggregated by (date, bank, mode);
-4. merges those deltas into the aggregate by key, dropping groups that become empty;
-5. writes the new state and aggregate, then continues from what was written.
+4. appends the changed versions to the log and merges the deltas into the aggregate,
+   dropping groups that become empty.
 
-Re-applying a batch finds no newer versions and changes nothing.
+Log partitions are overwritten by increment number, so a rerun after a failure rewrites
+the same partition. Re-applying a batch finds no newer versions and changes nothing.
 """
 
 from __future__ import annotations
@@ -20,19 +24,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.functions import is_settled, normalized_status
-from paysift.operators.feed import feed_versions
+from paysift.operators.feed import latest_feed_versions, version_key
+from paysift.operators.joins import small
 from paysift.operators.kernel import LOST_TYPE
 from paysift.operators.versions import PAYMENT_COLUMNS, latest_per_key
 
 ORDER_FIELDS = ["ingested_at", "_source", "batch_id", "line_no"]
+# Broadcast an increment's touched ids when there are at most this many.
+TOUCHED_MAX_ROWS = 2_000_000
 AGG_KEYS = ["txn_date", "bank_id", "mode_id"]
 
 
-def _version_order():
-    return [F.col("ingested_at").desc(), F.col("_source").desc(), F.col("batch_id").desc_nulls_last(),
-            F.col("line_no").desc_nulls_last()]
-
-
 def initial_state(current: DataFrame) -> DataFrame:
     """Current payments with the version-ordering fields of a payments row."""
     return current.select(*PAYMENT_COLUMNS, F.lit(0).alias("_source"),
@@ -61,47 +63,76 @@ def _tidy(agg: DataFrame) -> DataFrame:
 
 
 def apply_increment(state: DataFrame, agg: DataFrame, valid_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """New (state, aggregate) after merging the valid feed rows of one increment."""
-    incoming = latest_per_key(feed_versions(valid_rows), "txn_id", _version_order())
+    """(changed versions, new aggregate) after merging the valid feed rows of one increment.
+
+    ``state`` is either a table of current versions or the version log (with its
+    ``increment`` column); only rows of the txn_ids this increment touches are read,
+    and from the log the latest increment's row wins. Each touched payment yields one
+    row holding its old and new version; the signed contributions of both come out of
+    a single explode and aggregation.
+    """
+    incoming = latest_feed_versions(valid_rows)
     touched = incoming.select("txn_id")
-    old = state.join(touched, "txn_id", "left_semi")
-    both = old.unionByName(incoming)
-    winners = latest_per_key(both, "txn_id", _version_order())
-    old_keys = old.select("txn_id", *[F.col(c).alias(f"old_{c}") for c in ORDER_FIELDS])
-    same = F.lit(True)
-    for c in ORDER_FIELDS:
-        same = same & F.col(c).eqNullSafe(F.col(f"old_{c}"))
-    changed = winners.join(old_keys, "txn_id", "left").where(~same).select(*winners.columns)
-    retracted = old.join(changed.select("txn_id"), "txn_id", "left_semi")
-    delta = contributions(changed, 1).unionByName(contributions(retracted, -1))
+    old = state.join(small(touched, TOUCHED_MAX_ROWS), "txn_id", "left_semi")
+    if "increment" in old.columns:
+        old = latest_per_key(old, "txn_id", [F.col("increment").desc()]).drop("increment")
+    cols = PAYMENT_COLUMNS + ORDER_FIELDS[1:]
+    prior = old.select(*[F.col(c).alias(f"old_{c}") for c in cols])
+    pair = incoming.select(*cols).join(prior, F.col("txn_id") == F.col("old_txn_id"), "left")
+    newer = F.col("old_txn_id").isNull() | (version_key() > version_key("old_"))
+    changed_pairs = pair.where(newer)
+    changed = changed_pairs.select(*cols)
+
+    def side(prefix: str, sign: int):
+        return F.struct(F.lit(sign).alias("sign"), *[F.col(f"{prefix}{c}").alias(c) for c in
+                                                     ["txn_time", "bank_id", "mode_id", "status", "amount"]])
+    signed = changed_pairs.select(F.explode(F.array(side("", 1), side("old_", -1))).alias("s")).select("s.*") \
+        .where(F.col("txn_time").isNotNull() | F.col("status").isNotNull())
+    settled = signed.where(is_settled("status"))
+    failed = normalized_status("status") == "FAILED"
+    delta = settled.groupBy(F.to_date("txn_time").alias("txn_date"), "bank_id", "mode_id").agg(
+        F.sum("sign").alias("total"),
+        F.sum(F.when(failed, F.col("sign")).otherwise(F.lit(0))).alias("failed"),
+        F.coalesce(F.sum(F.when(failed, F.col("amount") * F.col("sign"))), F.lit(0)).alias("revenue_lost"))
     merged = agg.unionByName(_tidy(delta)).groupBy(*AGG_KEYS).agg(
         F.sum("total").alias("total"), F.sum("failed").alias("failed"), F.sum("revenue_lost").alias("revenue_lost"))
-    new_agg = _tidy(merged.where(F.col("total") != 0))
-    new_state = state.join(changed.select("txn_id"), "txn_id", "left_anti").unionByName(changed)
-    return new_state, new_agg
+    return changed, _tidy(merged.where(F.col("total") != 0))
 
 
 def _save(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _append_increment(df: DataFrame, path: str, increment: int) -> None:
+    df.withColumn("increment", F.lit(increment)).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("increment").parquet(path)
+
+
+def current_versions(spark: SparkSession, log_path: str, schema) -> DataFrame:
+    """The current version of every payment in the log: its row from the latest increment."""
+    log = spark.read.parquet(log_path)
+    return latest_per_key(log, "txn_id", [F.col("increment").desc()]).select(*schema.fieldNames())
+
+
 def maintain_daily_aggregates(spark: SparkSession, current: DataFrame, valid_rows: DataFrame, work_dir: str,
                               increment: str = "month") -> DataFrame:
     """Fold the valid feed rows into the aggregate one landing period (``day`` or ``month``) at a time.
 
-    State and aggregate are written to ``work_dir`` after every increment; the final
-    aggregate (read back) is returned.
+    The version log and the aggregate are written to ``work_dir`` after every increment;
+    the final aggregate (read back) is returned.
     """
     period = F.date_trunc(increment, F.col("landed_at"))
     # Parse the feed once; every increment then reads its slice of the written rows.
     valid_rows = _save(spark, valid_rows.withColumn("_period", period), f"{work_dir}/valid")
     periods = [r[0] for r in valid_rows.select("_period").distinct().orderBy("_period").collect()]
-    state = _save(spark, initial_state(current), f"{work_dir}/state/0")
-    agg = _save(spark, aggregate_of(state), f"{work_dir}/agg/0")
+    log_path = f"{work_dir}/versions"
+    start = initial_state(current)
+    _append_increment(start, log_path, 0)
+    agg = _save(spark, aggregate_of(spark.read.parquet(log_path).drop("increment")), f"{work_dir}/aggregate/0")
     for i, p in enumerate(periods, start=1):
         batch = valid_rows.where(F.col("_period") == F.lit(p)).drop("_period")
-        state, agg = apply_increment(state, agg, batch)
-        state = _save(spark, state, f"{work_dir}/state/{i}")
-        agg = _save(spark, agg, f"{work_dir}/agg/{i}")
+        changed, agg = apply_increment(spark.read.parquet(log_path), agg, batch)
+        _append_increment(changed, log_path, i)
+        agg = _save(spark, agg, f"{work_dir}/aggregate/{i}")
     return agg

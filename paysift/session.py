@@ -10,6 +10,9 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # A union of co-partitioned inputs whose shuffles AQE coalesced to different sizes
+    # can fail when the union keeps its inputs' partitioning; keep it off.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 

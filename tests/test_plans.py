@@ -76,8 +76,10 @@ def test_incremental_aggregate_equals_recomputation_and_reruns_change_nothing(sp
     expected = inc.aggregate_of(inc.initial_state(merged))
     assert sorted(agg.collect()) == sorted(expected.collect())
     state = inc.initial_state(current)
-    state, agg1 = inc.apply_increment(state, inc.aggregate_of(state), valid)
-    state2, agg2 = inc.apply_increment(state, agg1, valid)
+    changed1, agg1 = inc.apply_increment(state, inc.aggregate_of(state), valid)
+    after = state.join(changed1.select("txn_id"), "txn_id", "left_anti").unionByName(changed1)
+    changed2, agg2 = inc.apply_increment(after, agg1, valid)
+    assert changed2.count() == 0
     assert sorted(agg1.collect()) == sorted(agg2.collect())
     groups = {(r["bank_id"], r["total"], r["failed"]) for r in agg1.collect()}
     assert groups == {(1, 2, 1), (2, 1, 0)}
