@@ -15,17 +15,20 @@ ENRICHED_COLUMNS = ["txn_id", "user_id", "merchant_id", "amount", "txn_time", "s
                     "device", "hour", "weekday", "month", "is_failed"]
 
 
-def enriched_payments(settled: DataFrame, banks: DataFrame, modes: DataFrame, devices: DataFrame,
-                      reasons: DataFrame) -> DataFrame:
-    """Settled payments with bank, mode and device labels (inner) and reason text (left).
+def attach_labels(settled: DataFrame, banks: DataFrame, modes: DataFrame, devices: DataFrame,
+                  reasons: DataFrame) -> DataFrame:
+    """Bank, mode and device labels (inner joins) and the reason text (left join).
 
-    Adds ``device`` (type and version), ``hour``, ``weekday``, ``month`` and ``is_failed``.
     Lookups are broadcast when a bounded count proves them small.
     """
     df = lookup(settled, banks.select("bank_id", "bank_name"), "bank_id")
     df = lookup(df, modes.select("mode_id", "mode_name"), "mode_id")
     df = lookup(df, devices.select("device_id", "device_type", "os_version"), "device_id")
-    df = lookup(df, reasons.select("reason_id", "reason_text"), "reason_id", how="left")
+    return lookup(df, reasons.select("reason_id", "reason_text"), "reason_id", how="left")
+
+
+def derive_columns(df: DataFrame) -> DataFrame:
+    """Adds ``device`` (type and version), ``hour``, ``weekday``, ``month`` and ``is_failed``."""
     return df.select(
         "txn_id", "user_id", "merchant_id", "amount", "txn_time", "status", "reason_id",
         "bank_name", "mode_name", "device_type", "os_version", "reason_text",
@@ -37,6 +40,12 @@ def enriched_payments(settled: DataFrame, banks: DataFrame, modes: DataFrame, de
     )
 
 
+def enriched_payments(settled: DataFrame, banks: DataFrame, modes: DataFrame, devices: DataFrame,
+                      reasons: DataFrame) -> DataFrame:
+    """Settled payments with their labels and derived time fields: the dashboard's base table."""
+    return derive_columns(attach_labels(settled, banks, modes, devices, reasons))
+
+
 def filter_options(enriched: DataFrame) -> DataFrame:
     """Distinct bank names (kind 'bank') and mode names (kind 'mode') present, sorted.
 
