@@ -227,6 +227,11 @@ def failure_by_merchant_category(spark: SparkSession, root: str) -> DataFrame:
     return sg.failure_by_merchant_category(_settled(star), star.merchants)
 
 
+def merchant_category_trend(spark: SparkSession, root: str) -> DataFrame:
+    star = Star(spark, root)
+    return sg.merchant_category_trend(_settled(star), star.merchants)
+
+
 def merchant_loss_ranking(spark: SparkSession, root: str) -> DataFrame:
     star = Star(spark, root)
     return sg.merchant_loss_ranking(_settled(star), star.merchants)

@@ -123,7 +123,7 @@ def pocket_vs_rest(settled: DataFrame, banks: DataFrame, devices: DataFrame,
         "segment", F.col("total").alias("total_txns"), "failure_rate_pct", F.col("lost").alias("revenue_lost"))
 
 
-def _with_previous(df: DataFrame, window: W) -> DataFrame:
+def with_previous_rate(df: DataFrame, window: W) -> DataFrame:
     """Add the previous row's rounded rate and the change in points, exact on hundredths."""
     hundredths = F.round(F.col("failure_rate_pct") * 100).cast("long")
     prev = F.lag(hundredths).over(window)
@@ -139,7 +139,7 @@ def monthly_trend(settled: DataFrame) -> DataFrame:
     agg = with_rate(counts(settled.withColumn("month", month_start("txn_time")), ["month"]))
     agg = agg.select("month", F.col("total").alias("total_txns"), "failure_rate_pct")
     # One row per month: the ordered window runs over a few dozen aggregated rows.
-    return _with_previous(agg, W.partitionBy().orderBy("month")).orderBy("month")
+    return with_previous_rate(agg, W.partitionBy().orderBy("month")).orderBy("month")
 
 
 def monthly_bank_trend(settled: DataFrame, banks: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def monthly_bank_trend(settled: DataFrame, banks: DataFrame) -> DataFrame:
     agg = relabel(counts(settled.withColumn("month", month_start("txn_time")), ["bank_id", "month"]),
                   [(banks, "bank_id", ["bank_name"])], ["bank_name", "month"])
     agg = with_rate(agg).select("bank_name", "month", F.col("total").alias("total_txns"), "failure_rate_pct")
-    return _with_previous(agg, W.partitionBy("bank_name").orderBy("month")).orderBy("bank_name", "month")
+    return with_previous_rate(agg, W.partitionBy("bank_name").orderBy("month")).orderBy("bank_name", "month")
 
 
 def failure_reason_share(settled: DataFrame, reasons: DataFrame) -> DataFrame:

@@ -35,3 +35,16 @@ SELECT lower(trim(u.city)) AS city, count(DISTINCT s.user_id)::BIGINT AS payers,
 FROM settled_payments s JOIN users u ON s.user_id = u.user_id
 GROUP BY 1
 """
+
+MERCHANT_CATEGORY_TREND = f"""
+WITH {SETTLED_CTE}, m AS (
+    SELECT lower(trim(mc.category)) AS category, date_trunc('month', s.txn_time)::DATE AS month,
+           count(*)::BIGINT AS total_txns,
+           (20000 * count(*) FILTER (WHERE s.status = 'FAILED') + count(*)) // (2 * count(*)) AS h
+    FROM settled_payments s JOIN merchants mc ON s.merchant_id = mc.merchant_id GROUP BY 1, 2
+)
+SELECT category, month, total_txns, h / 100.0 AS failure_rate_pct,
+       lag(h) OVER (PARTITION BY category ORDER BY month) / 100.0 AS prev_month_pct,
+       (h - lag(h) OVER (PARTITION BY category ORDER BY month)) / 100.0 AS change_pct_pts
+FROM m ORDER BY category, month
+"""
