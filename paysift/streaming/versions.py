@@ -42,9 +42,12 @@ def payment_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 def version_state(stream: DataFrame, payload: list[str] = PAYLOAD) -> DataFrame:
-    """Per txn_id, every version delivered so far, tagged with its micro-batch time."""
+    """Per txn_id, every distinct version delivered so far, tagged with its micro-batch time.
+
+    A set, so identical copies delivered in one micro-batch keep one state entry.
+    """
     version = F.struct(F.col("ingested_at"), F.current_timestamp().alias("seen_at"), *[F.col(c) for c in payload])
-    return stream.select("txn_id", version.alias("v")).groupBy("txn_id").agg(F.collect_list("v").alias("versions"))
+    return stream.select("txn_id", version.alias("v")).groupBy("txn_id").agg(F.collect_set("v").alias("versions"))
 
 
 def changes(batch: DataFrame) -> DataFrame:
