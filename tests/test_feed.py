@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from paysift.operators import feed as fd
 from paysift.plans import feed_load as fl
