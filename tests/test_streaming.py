@@ -51,3 +51,33 @@ def test_window_stream_counts_each_payment_once(spark, small_root, scratch):
     out = sa.stream_failure_windows(spark, sv.source_glob(small_root), f"{scratch}/windows")
     settled = vx.settled_payments(vx.current_payments(star.payments))
     assert out.agg({"total": "sum"}).first()[0] == settled.count()
+
+
+def test_bank_alert_thresholds_and_late_corrections(spark, scratch):
+    import datetime as dt
+
+    from tests.builders import UTC, frame, lookups, payment
+    base = dt.datetime(2025, 6, 1, 10, 0, 0)
+    rows = []
+    # Made-up traffic: bank 1 has 20 payments with 6 failures in one 10-minute window (30%).
+    rows += [payment(100 + i, "FAILED" if i < 6 else "SUCCESS", bank_id=1, txn_time=base + dt.timedelta(seconds=i))
+             for i in range(20)]
+    # Bank 2 has 19 payments, all failed: too few to alert.
+    rows += [payment(200 + i, "FAILED", bank_id=2, txn_time=base + dt.timedelta(seconds=i)) for i in range(19)]
+    # Bank 12 has 20 payments with 5 failures: 25%, below the threshold at first.
+    rows += [payment(300 + i, "FAILED" if i < 5 else "SUCCESS", bank_id=12, txn_time=base + dt.timedelta(seconds=i))
+             for i in range(20)]
+    src = f"{scratch}/src"
+    frame(spark, "payments", rows).coalesce(1).write.parquet(f"{src}/part0")
+    work = f"{scratch}/alerts"
+    banks = lookups(spark)["banks"]
+    first = {r["bank_name"]: (r["total"], r["failed"], r["failure_rate"])
+             for r in sa.stream_bank_alerts(spark, f"{src}/part*/*.parquet", work, banks).collect()}
+    assert first == {"Aravali Union Bank": (20, 6, 30.0)}
+    # A correction arriving a day later turns one of bank 12's successes into a failure.
+    late = dt.datetime(2025, 6, 2, 10, 0, 0, tzinfo=UTC)
+    fix = [payment(310, "FAILED", bank_id=12, txn_time=base + dt.timedelta(seconds=10), ingested_at=late)]
+    frame(spark, "payments", fix).coalesce(1).write.parquet(f"{src}/part1")
+    second = {r["bank_name"]: (r["total"], r["failed"])
+              for r in sa.stream_bank_alerts(spark, f"{src}/part*/*.parquet", work, banks).collect()}
+    assert second == {"Aravali Union Bank": (20, 6), "Nilgiri Commerce Bank": (20, 6)}
