@@ -227,6 +227,10 @@ def failure_by_merchant_category(spark: SparkSession, root: str) -> DataFrame:
     return sg.failure_by_merchant_category(_settled(star), star.merchants)
 
 
+def failure_by_amount_band(spark: SparkSession, root: str) -> DataFrame:
+    return sg.failure_by_amount_band(_settled(Star(spark, root)))
+
+
 def merchant_category_trend(spark: SparkSession, root: str) -> DataFrame:
     star = Star(spark, root)
     return sg.merchant_category_trend(_settled(star), star.merchants)

@@ -48,3 +48,17 @@ SELECT category, month, total_txns, h / 100.0 AS failure_rate_pct,
        (h - lag(h) OVER (PARTITION BY category ORDER BY month)) / 100.0 AS change_pct_pts
 FROM m ORDER BY category, month
 """
+
+FAILURE_BY_AMOUNT_BAND = f"""
+WITH {SETTLED_CTE}, b AS (
+    SELECT CASE WHEN amount IS NULL THEN NULL WHEN amount < 0 THEN 'below 0' WHEN amount < 100 THEN '0-100'
+                WHEN amount < 500 THEN '100-500' WHEN amount < 2000 THEN '500-2000'
+                WHEN amount < 10000 THEN '2000-10000' WHEN amount < 50000 THEN '10000-50000'
+                ELSE '50000+' END AS amount_band, status, amount
+    FROM settled_payments
+)
+SELECT amount_band, count(*)::BIGINT AS total_txns, count(*) FILTER (WHERE status = 'FAILED')::BIGINT AS failed_txns,
+       ((20000 * count(*) FILTER (WHERE status = 'FAILED') + count(*)) // (2 * count(*))) / 100.0 AS failure_rate_pct,
+       sum(amount) FILTER (WHERE status = 'FAILED')::DECIMAL(22,2) AS revenue_lost
+FROM b GROUP BY amount_band
+"""

@@ -68,7 +68,7 @@ def assign_keys(rows: DataFrame, lookups: dict[str, DataFrame], seed: int = 91)
     out = rows.select("row_id")
     for col, (table, key) in KEY_SOURCES.items():
         index = dense_index(lookups[table], key).withColumnRenamed(key, col)
-        size = index.agg(F.count(F.lit(1)).alias("n"))
+        size = index.agg(F.count(F.lit(1)).alias("n"))  # one row, so broadcasting it is always safe
         pick = F.floor(uniform(seed, "row_id", col) * F.col("n")).cast("long")
         out = out.crossJoin(F.broadcast(size)).withColumn("idx", pick).drop("n")
         out = out.join(small(index), "idx").drop("idx")
