@@ -48,8 +48,8 @@ def test_month_table_prunes_partitions(spark, scratch):
                                scratch)
     table = ex.read_month_partitioned(spark, scratch)
     feb = table.where(F.col("month") == F.lit(dt.date(2025, 2, 1)))
-    plan = feb._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(month" in plan
+    from tests.test_plan_shapes import plan_text
+    assert "PartitionFilters: [isnotnull(month" in plan_text(feb)
     assert [r["txn_id"] for r in feb.collect()] == [2]
 
 
@@ -85,6 +85,21 @@ def test_incremental_aggregate_equals_recomputation_and_reruns_change_nothing(sp
     assert groups == {(1, 2, 1), (2, 1, 0)}
 
 
+def test_relational_export_declares_keys_and_rejects_nonconforming_rows(spark):
+    import uuid
+    lk = lookups(spark)
+    lk["users"] = frame(spark, "users", [(7, "Test Payer", None, None), (8, "x" * 121, None, None)])
+    lk["payments"] = frame(spark, "payments", [payment(1), payment(2, bank_id=13), payment(3, status="PENDING")])
+    url = f"jdbc:derby:memory:paysift_test_{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    out = {r["table_name"]: (r["loaded_rows"], r["rejected_rows"])
+           for r in ex.export_to_relational_db(spark, lk, url, props).collect()}
+    assert out["users"] == (1, 1) and out["payments"] == (1, 2) and out["banks"] == (3, 0)
+    dup = spark.createDataFrame([(1, "UPI")], "mode_id int, mode_name string")
+    with pytest.raises(Exception):
+        dup.write.mode("append").jdbc(url, "payment_modes", properties=props)
+
+
 def test_quality_gate_fails_after_writing_report(spark, scratch, small_root):
     from paysift.sources import Star
     star = Star(spark, small_root)
