@@ -53,7 +53,7 @@ def feature_cells(view: DataFrame, columns: list[str] = FEATURE_COLUMNS) -> Data
 
 
 def fit_failure_model(view: DataFrame, l2: float = L2, columns: list[str] = FEATURE_COLUMNS,
-                      max_iter: int = 1000, tol: float = 1e-12) -> FailureModel:
+                      max_iter: int = 1000, tol: float = 1e-9) -> FailureModel:
     """Minimise mean log loss + ``l2`` x sum of squared coefficients (intercept free)."""
     cells = feature_cells(view, columns).cache()
     try:
