@@ -57,9 +57,9 @@ def fit_failure_model(view: DataFrame, l2: float = L2, columns: list[str] = FEAT
     """Minimise mean log loss + ``l2`` x sum of squared coefficients (intercept free)."""
     cells = feature_cells(view, columns).cache()
     try:
-        # Distinct values per feature column: bounded by the label sets, not the data.
-        levels = {c: sorted(r[0] for r in cells.select(F.col(c).cast("string")).distinct().collect()
-                            if r[0] is not None) for c in columns}
+        # Distinct values per feature column, in one job: bounded by the label sets, not the data.
+        found = cells.agg(*[F.array_sort(F.collect_set(F.col(c).cast("string"))).alias(c) for c in columns]).first()
+        levels = {c: sorted(found[c]) for c in columns}
         names = [f"{c}={v}" for c in columns for v in levels[c]]
         indicators = [(F.col(c).cast("string") == F.lit(v)).cast("double") for c in columns for v in levels[c]]
         vec = array_to_vector(F.array(*indicators)) if indicators else None
