@@ -30,9 +30,10 @@ def _bank_window_keys(minutes: int):
     return keys
 
 
-def _run(spark: SparkSession, source: str, work_dir: str, keys, max_files_per_trigger: int | None) -> str:
+def _run(spark: SparkSession, source: str, work_dir: str, keys, max_files_per_trigger: int | None,
+         expire_after: str | None = None) -> str:
     target = f"{work_dir}/deltas"
-    state = version_state(payment_stream(spark, source, max_files_per_trigger), STATE_PAYLOAD)
+    state = version_state(payment_stream(spark, source, max_files_per_trigger), STATE_PAYLOAD, expire_after)
     run_available(state, delta_sink(target, keys), f"{work_dir}/checkpoint")
     return target
 
@@ -63,9 +64,12 @@ def bank_totals(spark: SparkSession, target: str, banks: DataFrame) -> DataFrame
 
 
 def stream_bank_totals(spark: SparkSession, source: str, work_dir: str, banks: DataFrame,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running totals per bank, finally equal to the failure-by-bank table."""
-    target = _run(spark, source, work_dir, _bank_keys, max_files_per_trigger)
+                       max_files_per_trigger: int | None = None, expire_after: str | None = None) -> DataFrame:
+    """Running totals per bank, finally equal to the failure-by-bank table.
+
+    ``expire_after`` bounds the stream state (see ``version_state``).
+    """
+    target = _run(spark, source, work_dir, _bank_keys, max_files_per_trigger, expire_after)
     return bank_totals(spark, target, banks)
 
 
