@@ -46,9 +46,12 @@ def failure_windows(spark: SparkSession, target: str) -> DataFrame:
 
 
 def stream_failure_windows(spark: SparkSession, source: str, work_dir: str, minutes: int = 15,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Failure counts and value lost per ``minutes`` window of payment time, kept current."""
-    target = _run(spark, source, work_dir, _window_keys(minutes), max_files_per_trigger)
+                           max_files_per_trigger: int | None = None, expire_after: str | None = None) -> DataFrame:
+    """Failure counts and value lost per ``minutes`` window of payment time, kept current.
+
+    ``expire_after`` bounds the stream state (see ``version_state``).
+    """
+    target = _run(spark, source, work_dir, _window_keys(minutes), max_files_per_trigger, expire_after)
     return failure_windows(spark, target)
 
 
@@ -88,7 +91,10 @@ def bank_alerts(spark: SparkSession, target: str, banks: DataFrame, min_txns: in
 
 def stream_bank_alerts(spark: SparkSession, source: str, work_dir: str, banks: DataFrame, minutes: int = 10,
                        min_txns: int = 20, min_rate: float = 0.30,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Alerts for banks whose failure share in a ``minutes`` window reaches ``min_rate``."""
-    target = _run(spark, source, work_dir, _bank_window_keys(minutes), max_files_per_trigger)
+                       max_files_per_trigger: int | None = None, expire_after: str | None = None) -> DataFrame:
+    """Alerts for banks whose failure share in a ``minutes`` window reaches ``min_rate``.
+
+    ``expire_after`` bounds the stream state (see ``version_state``).
+    """
+    target = _run(spark, source, work_dir, _bank_window_keys(minutes), max_files_per_trigger, expire_after)
     return bank_alerts(spark, target, banks, min_txns, min_rate)
