@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import importlib
+import math
 
 import duckdb
 
@@ -14,7 +15,8 @@ SQL_MODULES = [
     "paysift.operators.versions_sql", "paysift.operators.diagnostics_sql", "paysift.operators.enrich_sql",
     "paysift.operators.dashboard_sql", "paysift.operators.measures_sql", "paysift.operators.segments_sql",
     "paysift.operators.payers_sql", "paysift.operators.quality_sql", "paysift.operators.feed_sql",
-    "paysift.operators.series_sql", "paysift.plans.exports_sql", "paysift.streaming.streams_sql",
+    "paysift.operators.series_sql", "paysift.operators.risk_sql", "paysift.plans.exports_sql",
+    "paysift.streaming.streams_sql",
 ]
 
 
@@ -53,10 +55,24 @@ def as_bag(rows) -> list[str]:
     return sorted(repr(tuple(norm(x) for x in r)) for r in rows)
 
 
+def _exact_part(row) -> str:
+    return repr(tuple(None if isinstance(x, float) else norm(x) for x in row))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return norm(a) == norm(b)
+
+
 def assert_same(df, con: duckdb.DuckDBPyConnection, sql: str) -> None:
+    """Same columns and the same rows as a multiset; floats equal to a relative 1e-9."""
     ref = con.execute(sql)
     cols = [d[0] for d in ref.description]
     assert df.columns == cols
-    got, want = as_bag(df.collect()), as_bag(ref.fetchall())
+    got = sorted(df.collect(), key=lambda r: (_exact_part(r), repr(tuple(r))))
+    want = sorted(ref.fetchall(), key=lambda r: (_exact_part(r), repr(tuple(r))))
     assert len(got) == len(want)
-    assert got == want
+    for g, w in zip(got, want):
+        assert _exact_part(g) == _exact_part(w), (g, w)
+        assert all(_close(a, b) for a, b in zip(g, w)), (g, w)
