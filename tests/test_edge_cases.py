@@ -130,3 +130,19 @@ def test_risk_cap_and_base(spark):
 def test_device_label_without_version(spark):
     out = enriched_of(spark, [payment(1, device_id=9)]).first()
     assert out["device"] == "Web" and out["os_version"] is None
+
+
+def test_ties_go_to_the_smallest_name(spark):
+    from paysift.operators import measures as ms
+    rows = [payment(1, "FAILED", bank_id=2, reason_id=4), payment(2, bank_id=2),
+            payment(3, "FAILED", bank_id=1, reason_id=1), payment(4, bank_id=1),
+            payment(5, "FAILED", bank_id=1, reason_id=4)] + [payment(6 + i, bank_id=1) for i in range(1)]
+    view = enriched_of(spark, rows)
+    kpi = dash.kpi_summary(view).first()
+    assert (kpi["worst_bank"], kpi["worst_bank_rate"]) == ("Aravali Union Bank", 50.0)
+    card = {r["bank_name"]: r["top_reason"] for r in ms.bank_scorecard(view).collect()}
+    assert card == {"Aravali Union Bank": "Gateway error", "Coral Coast Bank": "Gateway error"}
+    rows.append(payment(20, "FAILED", bank_id=2, reason_id=1))
+    card = {r["bank_name"]: r["top_reason"] for r in ms.bank_scorecard(enriched_of(spark, rows)).collect()}
+    assert card["Coral Coast Bank"] == "Gateway error"
+    assert card["Aravali Union Bank"] == "Gateway error"
