@@ -14,10 +14,16 @@ _FACTORS = """
     CASE WHEN bank_name = 'Nilgiri Commerce Bank' AND device_type = 'Android' AND hour IN (0, 1, 2)
          THEN 1.6 ELSE 1.0 END::DOUBLE AS k"""
 
+_EXACT_FACTORS = _FACTORS.replace("::DOUBLE AS", " AS")
+
 _SCORED = f"""{ENRICHED_CTE}, f AS (
     SELECT txn_id, bank_name, is_failed, {_FACTORS} FROM enriched_payments
+), fx AS (
+    SELECT txn_id, {_EXACT_FACTORS} FROM enriched_payments
 ), scored AS (
-    SELECT txn_id, bank_name, is_failed, least(0.055 * b * h * v * m * k, 0.9) AS p_fail FROM f
+    SELECT f.txn_id, f.bank_name, f.is_failed, least(0.055 * f.b * f.h * f.v * f.m * f.k, 0.9) AS p_fail,
+           least(0.055 * fx.b * fx.h * fx.v * fx.m * fx.k, 0.9) AS p_exact
+    FROM f JOIN fx ON f.txn_id = fx.txn_id
 )"""
 
 SCORE_FAILURE_RISK = f"WITH {_SCORED} SELECT txn_id, p_fail FROM scored"
@@ -25,9 +31,9 @@ SCORE_FAILURE_RISK = f"WITH {_SCORED} SELECT txn_id, p_fail FROM scored"
 RISK_CALIBRATION = f"""
 WITH {_SCORED}
 SELECT bank_name, count(*)::BIGINT AS txns, count(*) FILTER (WHERE is_failed)::BIGINT AS observed_failed,
-       sum(p_fail) AS expected_failed,
+       sum(p_exact)::DOUBLE AS expected_failed,
        CASE WHEN sum(p_fail * (1 - p_fail)) <> 0
-            THEN (count(*) FILTER (WHERE is_failed) - sum(p_fail)) / sqrt(sum(p_fail * (1 - p_fail))) END AS z
+            THEN (count(*) FILTER (WHERE is_failed) - sum(p_exact)::DOUBLE) / sqrt(sum(p_fail * (1 - p_fail))) END AS z
 FROM scored GROUP BY bank_name
 """
 
