@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.llm import lengths, packing
+from paysift.llm import language, lengths, packing, quality, toxicity
 from paysift.llm.tables import read
 
 
@@ -16,3 +16,18 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Token totals, quantiles and truncated totals of all documents at every encoded length."""
     return lengths.length_histogram(lengths.encoded_lengths(read(spark, folder, "documents")))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score and verdict of every document, by pairwise ranking learned from labels."""
+    return quality.score_quality(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score and verdict of every document, with disguised spelling restored first."""
+    return toxicity.score_toxicity(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, from word-by-word labels."""
+    return language.identify_languages(read(spark, folder, "documents"))

@@ -12,13 +12,17 @@ from paysift.sources.storage import shared_dir
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One Parquet table of a corpus folder; any path that Spark can read."""
-    # Python workers find this package also where it runs from its source folder instead of being installed.
-    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def find_package(spark: SparkSession) -> None:
+    """Lets Python workers find this package also where it runs from its source folder instead of being installed."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
+
+
 def texts(docs: DataFrame, *more: str) -> DataFrame:
     """Columns ``doc_id`` and ``text`` (null: empty) and those in ``more``, in this order."""
+    find_package(docs.sparkSession)
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *more)
 
 
