@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.llm import language, lengths, packing, quality, toxicity
+from paysift.llm import boilerplate, language, lengths, packing, quality, toxicity, urls
 from paysift.llm.tables import read
 
 
@@ -31,3 +31,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_language(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, from word-by-word labels."""
     return language.identify_languages(read(spark, folder, "documents"))
+
+
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that many sites share, and how many lines went."""
+    cleaned = boilerplate.remove_boilerplate(read(spark, folder, "documents"))
+    return cleaned.select("doc_id", "text", "lines_removed")
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block for the address of every page, by the longest rule or else by its words."""
+    return urls.judge_urls(read(spark, folder, "pages"))
