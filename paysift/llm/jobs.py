@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.llm import boilerplate, language, lengths, packing, quality, toxicity, urls
+from paysift.llm import boilerplate, decontamination, language, lengths, packing, quality, toxicity, urls
 from paysift.llm.tables import read
 
 
@@ -42,3 +42,9 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block for the address of every page, by the longest rule or else by its words."""
     return urls.judge_urls(read(spark, folder, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain benchmark items, with the items and how similar the passages are."""
+    leaks = decontamination.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return leaks.select("doc_id", "item_id", "similarity")
