@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.llm import boilerplate, decontamination, language, lengths, packing, quality, toxicity, urls
+from paysift.llm import boilerplate, decontamination, language, lengths, near_duplicates, packing, quality, toxicity, urls
 from paysift.llm.tables import read
 
 
@@ -48,3 +48,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain benchmark items, with the items and how similar the passages are."""
     leaks = decontamination.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
     return leaks.select("doc_id", "item_id", "similarity")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near-duplicates for every document."""
+    return near_duplicates.group_near_duplicates(read(spark, folder, "documents"))
