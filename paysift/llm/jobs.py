@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.llm import boilerplate, decontamination, language, lengths, near_duplicates, packing, quality, toxicity, urls
+from paysift.llm import boilerplate, decontamination, fingerprints, language, lengths, near_duplicates, packing, quality, toxicity, urls
 from paysift.llm.tables import read
 
 
@@ -53,3 +53,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-duplicates for every document."""
     return near_duplicates.group_near_duplicates(read(spark, folder, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and its edited version, and their likeness."""
+    return fingerprints.fingerprint_edits(read(spark, folder, "documents"))
