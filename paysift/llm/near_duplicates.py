@@ -24,7 +24,7 @@ from paysift.llm.tables import settled, texts
 SIMILAR = 0.8
 #: Bands and draws in each. Documents just at the threshold share a bucket with a probability of 99.9 %.
 BANDS, DRAWS = 10, 3
-#: Pivots of each bucket in a round.
+#: Pivots that a bucket draws at random in each round but the first.
 PIVOTS = 2
 #: Words in a smaller share of documents than this all weigh the same, so at most 1000 times the words of an average
 #: document have a weight of their own, however large the corpus is.
@@ -136,37 +136,34 @@ def similarities(left: list[str], right: list[str], weights: Weights) -> np.ndar
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, weights: Weights) -> DataFrame:
-    """Those of ``pairs`` (``left``, ``right``) whose texts are near-duplicates."""
+    """Those of ``pairs`` (``left``, ``right`` and their groups) whose texts are near-duplicates."""
     left = docs.select(F.col("doc_id").alias("left"), F.col("text").alias("left_text"))
     right = docs.select(F.col("doc_id").alias("right"), F.col("text").alias("right_text"))
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             alike = similarities(batch["left_text"].tolist(), batch["right_text"].tolist(), weights) >= SIMILAR
-            yield batch.loc[alike, ["left", "right"]]
+            yield batch.loc[alike, ["left_group", "right_group"]]
 
-    return pairs.join(right, "right").join(left, "left").mapInPandas(check, "left long, right long")
+    return pairs.join(right, "right").join(left, "left").mapInPandas(check, "left_group long, right_group long")
 
 
-def connected(links: DataFrame) -> DataFrame:
-    """``node`` and ``group``, the smallest node that it is linked with over any number of links.
+def connected(links: DataFrame) -> DataFrame | None:
+    """``node`` and ``group``, the smallest node that it is linked with over any number of links; None without links.
 
     Each round points every node to its smallest neighbour, and replaces nodes by what they point to.
     """
-    links = settled(links.where("left <> right").select("left", "right").distinct())
-    groups = None
+    links, groups = settled(links.where("left <> right").distinct()), None
     while not links.isEmpty():
-        both = links.union(links.select("right", "left"))
-        least = both.groupBy(F.col("left").alias("node")).agg(F.min("right").alias("group"))
-        points = settled(least.select("node", F.least("node", "group").alias("group")))
-        after = points.select(F.col("node").alias("group"), F.col("group").alias("next"))
-        groups = points if groups is None else settled(
-            groups.join(after, "group", "left").select("node", F.coalesce("next", "group").alias("group")))
-        moved = links
+        both = links.select(F.inline(F.array(*[F.struct(F.col(a).alias("node"), F.col(b).alias("other"))
+                                               for a, b in (("left", "right"), ("right", "left"))])))
+        points = settled(both.groupBy("node").agg(F.least("node", F.min("other")).alias("group")))
         for side in ("left", "right"):
-            moved = moved.join(points.withColumnRenamed("node", side), side).drop(side).withColumnRenamed("group", side)
-        links = settled(moved.where("left <> right").distinct())
-    return links.select(F.col("left").alias("node"), F.col("right").alias("group")) if groups is None else groups
+            to = points.select(F.col("node").alias(side), F.col("group").alias("to"))
+            links = links.join(to, side).drop(side).withColumnRenamed("to", side)
+        groups = points if groups is None else _regrouped(groups, points)
+        links = settled(links.where("left <> right").distinct())
+    return None if groups is None else settled(groups)
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -180,37 +177,43 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     signed = settled(signatures(docs, weights))
     copies = settled(signed.groupBy("a", "b").agg(F.min("doc_id").alias("copy"), F.min("bands").alias("bands")))
     members = copies.select(F.col("copy").alias("member"), F.posexplode("bands").alias("band", "hash"))
-    shared = members.groupBy("band", "hash").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    members = settled(members.join(shared, ["band", "hash"]).distinct())
-    involved = members.select(F.col("member").alias("doc_id")).distinct()
-    compared = texts(docs).join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-
-    links = checked = groups = None
+    shared = members.groupBy("band", "hash").agg(F.count("*").alias("n")).where("n > 1")
+    members = settled(members.join(shared, ["band", "hash"]))
+    involved = members.groupBy(F.col("member").alias("doc_id")).agg(F.sum("n").alias("met"))
+    compared = settled(texts(docs).join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+
+    members = settled(members.drop("n").withColumn("group", F.col("member")).join(
+        involved.withColumnRenamed("doc_id", "member"), "member"))
+    checked = None
     for turn in count():
-        at = members if groups is None else members.join(groups, members["member"] == groups["node"], "left").select(
-            "member", "band", "hash", F.coalesce("group", "member").alias("group"))
-        own = F.col("member") if groups is None else F.col("group")
-        at = at.withColumn("own", own)
-        # Orders differ between bands and turns, so that a document meets many pivots of a large group.
-        drawn = [F.min_by(F.struct("member", "own"), F.xxhash64("member", "band", F.lit(turn * PIVOTS + i)))
-                 for i in range(PIVOTS)]
-        pivots = at.groupBy("band", "hash").agg(F.array_distinct(F.array(*drawn)).alias("pivots"))
-        pairs = at.join(pivots, ["band", "hash"]).select("member", "own", F.explode("pivots").alias("pivot")).where(
-            F.col("own") != F.col("pivot.own"))
-        pairs = pairs.select(F.greatest("member", "pivot.member").alias("right"),
-                             F.least("member", "pivot.member").alias("left")).distinct()
+        # Copies with edits of their own may resemble only their common source. It shares buckets with most others, so
+        # it is the first pivot. Later ones are random, so that a document meets many members of a large group.
+        who = F.struct("member", "group")
+        drawn = [F.max_by(who, F.struct("met", "member"))] if turn == 0 else [
+            F.min_by(who, F.xxhash64("member", "band", F.lit(turn * PIVOTS + i))) for i in range(PIVOTS)]
+        pivots = members.groupBy("band", "hash").agg(F.array_distinct(F.array(*drawn)).alias("pivots"))
+        pairs = members.join(pivots, ["band", "hash"]).select(who.alias("x"), F.explode("pivots").alias("y"))
+        pairs = pairs.where("x.group <> y.group").select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
+        pairs = pairs.distinct().select(F.col("x.member").alias("left"), F.col("y.member").alias("right"),
+                                        F.col("x.group").alias("left_group"), F.col("y.group").alias("right_group"))
         pairs = settled(pairs if checked is None else pairs.join(checked, ["left", "right"], "left_anti"))
-        found = settled(similar_pairs(pairs, compared, weights))
-        if found.isEmpty():
+        found = similar_pairs(pairs, compared, weights)
+        merged = connected(found.select(F.col("left_group").alias("left"), F.col("right_group").alias("right")))
+        if merged is not None:
+            members = settled(_regrouped(members, merged))
+        elif turn:
             break
-        links = found if links is None else links.union(found)
-        checked = pairs if checked is None else checked.union(pairs)
-        groups = connected(links)
-    class_of = copies.select("a", "b", "copy")
-    if groups is not None:
-        class_of = class_of.join(groups, F.col("copy") == F.col("node"), "left").select(
-            "a", "b", F.coalesce("group", "copy").alias("copy"))
-    return signed.join(class_of, ["a", "b"]).select("doc_id", F.col("copy").alias("group_id"))
+        checked = pairs.select("left", "right") if checked is None else checked.union(pairs.select("left", "right"))
+    grouped = members.select(F.col("member").alias("copy"), "group").distinct()
+    groups = copies.select("a", "b", "copy").join(grouped, "copy", "left").select(
+        "a", "b", F.coalesce("group", "copy").alias("group"))
+    return signed.join(groups, ["a", "b"]).select("doc_id", F.col("group").alias("group_id"))
+
+
+def _regrouped(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """``rows`` with column ``group`` replaced where its group has merged into another."""
+    moved = merged.select(F.col("node").alias("group"), F.col("group").alias("into"))
+    return rows.join(moved, "group", "left").withColumn("group", F.coalesce("into", "group")).drop("into")
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:

@@ -58,13 +58,17 @@ def sequence_hashes(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray,
 
 
 class Weights:
-    """Inverse document frequencies of words; words that aren't listed are rare and weigh most."""
+    """Smoothed inverse document frequencies of words; words that aren't listed are rare and weigh most, 1.5.
+
+    The commonest weigh a little over 1. Steeper weights would let few edits outweigh a text with thousands of copies,
+    whose own words are common for that very reason.
+    """
 
     def __init__(self, words: np.ndarray, documents: np.ndarray, total: int, rarest: float) -> None:
         order = np.argsort(words)
         self._words = words[order]
-        self._values = np.log1p(total / documents[order]).astype(np.float32)
-        self._rare = np.float32(np.log1p(1 / rarest))
+        self._values = (1 + np.log1p(total / documents[order]) / np.log1p(1 / rarest) / 2).astype(np.float32)
+        self._rare = np.float32(1.5)
 
     def of(self, words: np.ndarray) -> np.ndarray:
         if not len(self._words):
