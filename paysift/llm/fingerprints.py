@@ -1,16 +1,14 @@
 """Document fingerprints that tell how two versions of a text differ, with DataFrame operations only.
 
 A text is the set of digests of its paragraphs, long ones in pieces. Its fingerprint is an invertible Bloom lookup
-table: every digest is added to four cells, which keep the number, the XOR and a check of what they hold. Subtracting
-the tables of two texts cancels what they share. Peeling then reads off cells that hold a single digest and removes
-it from its other cells, until all differing digests are recovered. If that gets stuck, it starts again with a
-larger table.
+table: every digest is added to one cell in each of several rows, and a cell keeps the number, the XOR and a check of
+what it holds. Subtracting the tables of two texts cancels what they share. Peeling reads the differing digests off
+the cells that hold a single one. Pairs of texts for which some digests stay mixed start again with a larger table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,103 +16,63 @@ from pyspark.sql import functions as F
 from paysift.llm.tables import settled
 
 #: Characters in a piece of a paragraph, at most.
-PIECE = 128
-#: A table has this many rows of cells; a digest has one cell in every row.
-ROWS, CELLS = 4, 8
-#: A text's digests are dealt to as many tables as give each about this many.
-PER_TABLE = 5
-#: Tables of growing number and other cells that are tried in turn, and rounds of peeling in each.
-ATTEMPTS, ROUNDS = 3, 6
+PIECE = 96
+#: Rows of a table, and cells in each for every digest of both texts. Empty cells take no space. With these, one pair
+#: in a hundred needs a second, four times larger table.
+ROWS, CELLS, GROWTH = 4, 8, 4
 #: Documents of neighbouring ids that are handled together.
 NEIGHBOURS = 2000
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often and deep inside lambdas it is used."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
 def digests(text: Column) -> Column:
     """Distinct digests of the pieces of a text's paragraphs."""
     pieces = F.regexp_extract_all(text, F.lit(r"[^\n]{1,%d}" % PIECE), F.lit(0))
     return F.array_distinct(F.transform(pieces, lambda piece: F.xxhash64(piece)))
 
 
-def _entry(digest: Column, sign: Column, attempt: int) -> Column:
-    """A digest with its sign, its check and its cells as a bit mask."""
-    spread, one = F.xxhash64(digest, F.lit(attempt)), F.lit(1).cast("long")
-    cells = [F.shiftright(spread, 9 * row).bitwiseAND(F.lit(CELLS - 1).cast("long")).cast("int") + CELLS * row
-             for row in range(ROWS)]
-    mask = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, cell) for cell in cells])
-    return F.struct(digest.alias("key"), F.xxhash64(digest, F.lit(-1)).alias("check"), sign.alias("n"), mask.alias("mask"))
-
-
-def _add(cell: Column, entries: Column, times: int) -> Column:
-    """The cell after adding (or removing, ``times`` -1) those of the entries that belong to it."""
-    return F.aggregate(F.filter(entries, lambda e: e["mask"].bitwiseAND(cell["bit"]) != 0), cell, lambda c, e: F.struct(
-        c["bit"].alias("bit"), (c["n"] + times * e["n"]).alias("n"), c["key"].bitwiseXOR(e["key"]).alias("key"),
-        c["check"].bitwiseXOR(e["check"]).alias("check")))
-
-
-def entries_of(some: Column, sign: int = 1, attempt: int = 0) -> Column:
-    """What a table needs of each digest; those with ``sign`` -1 are subtracted from it."""
-    return F.transform(some, lambda d: _entry(d, F.lit(sign), attempt))
-
-
-def table(entries: Column) -> Column:
-    """The lookup table of entries: cells with their place as a bit, number, XOR of digests and XOR of checks.
-
-    Tables are linear, so the table of one text's entries and another's with negative sign is their difference.
-    """
-    empty = F.array(*[F.struct(F.lit(1 << i).cast("long").alias("bit"), F.lit(0).alias("n"),
-                               F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("check"))
-                      for i in range(ROWS * CELLS)])
-    return F.transform(empty, lambda cell: _add(cell, entries, 1))
-
-
-def peel(cells: Column, attempt: int = 0) -> Column:
-    """All digests that a table holds, or null if some can't be told apart."""
-    def filled(some: Column) -> Column:
-        return F.filter(some, lambda c: (c["key"] != 0) | (c["n"] != 0))
-
-    def step(state: Column, _: Column) -> Column:
-        single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["key"], F.lit(-1)) == c["check"]))
-        entries = F.array_distinct(F.transform(single, lambda c: _entry(c["key"], c["n"], attempt)))
-        return F.when(F.size(state["cells"]) == 0, state).otherwise(once(entries, lambda found: F.struct(
-            filled(F.transform(state["cells"], lambda c: _add(c, found, -1))).alias("cells"),
-            F.concat(state["found"], F.transform(found, lambda e: e["key"])).alias("found"))))
-
-    start = F.struct(filled(cells).alias("cells"), F.array().cast("array<bigint>").alias("found"))
-    end = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step)
-    return once(end, lambda state: F.when(F.size(state["cells"]) == 0, state["found"]))
-
-
-def differing(a: Column, b: Column) -> Column:
-    """Digests that only one of two lists has, recovered from their tables; null in the unlikely case that all
-    attempts fail."""
-    def attempt(number: int) -> Column:
-        tables = (F.greatest(F.size(a), F.size(b)) * (1 << number) / PER_TABLE).cast("int") + 1
-        given = F.struct(F.concat(entries_of(a, 1, number), entries_of(b, -1, number)).alias("entries"),
-                         tables.alias("tables"))
-
-        def recovered(of: Column) -> Column:
-            return F.transform(F.sequence(F.lit(0), of["tables"] - 1), lambda part: peel(table(F.filter(
-                of["entries"], lambda e: F.pmod(F.shiftright(e["key"], 7), of["tables"]) == part)), number))
-
-        return once(once(given, recovered), lambda lists: F.when(~F.exists(lists, lambda x: x.isNull()), F.flatten(lists)))
-
-    return F.coalesce(*[attempt(number) for number in range(ATTEMPTS)])
-
-
-def likeness(a: Column, b: Column) -> Column:
-    """Share of digests that two lists have in common, from 0 to 1; texts without any are alike."""
-    both = F.size(a) + F.size(b)
-    return once(F.size(differing(a, b)), lambda d: F.when(both == 0, 1.0).otherwise((both - d) / (both + d)))
-
-
 def fingerprint(some: Column) -> Column:
-    """The table of a list of digests as a short string; equal texts have equal ones."""
-    return once(entries_of(some), lambda entries: F.sha2(F.to_json(table(entries)), 256))
+    """What each row of a text's table adds up to, as a short string: number of digests, their XOR, and a check."""
+    zero = F.lit(0).cast("long")
+    keys = F.aggregate(some, zero, lambda total, d: total.bitwiseXOR(d))
+    checks = F.aggregate(some, zero, lambda total, d: total.bitwiseXOR(F.xxhash64(d, F.lit(-1))))
+    return F.lower(F.concat_ws("-", F.hex(F.size(some)), F.hex(keys), F.hex(checks)))
+
+
+def subtracted_tables(pairs: DataFrame, attempt: int = 0) -> DataFrame:
+    """Cells of the table of ``a`` minus that of ``b`` for each ``id``; cells in which nothing is left are dropped."""
+    width = ((F.size("a") + F.size("b")) * (CELLS * GROWTH ** attempt)).cast("long")
+    signed = pairs.select("id", width.alias("width"), F.inline(F.array(*[
+        F.struct(F.lit(sign).alias("n"), F.col(side).alias("digests")) for sign, side in ((1, "a"), (-1, "b"))])))
+    entries = signed.select("id", "width", "n", F.explode("digests").alias("key"))
+    places = F.posexplode(F.array(*[F.pmod(F.xxhash64("key", F.lit(attempt * ROWS + row)), "width") for row in range(ROWS)]))
+    cells = entries.select("id", "n", "key", F.xxhash64("key", F.lit(-1)).alias("check"), places.alias("row", "cell"))
+    return cells.groupBy("id", "row", "cell").agg(
+        F.sum("n").alias("n"), F.bit_xor("key").alias("key"), F.bit_xor("check").alias("check")
+    ).where((F.col("n") != 0) | (F.col("key") != 0))
+
+
+def peel(cells: DataFrame) -> DataFrame:
+    """``id`` and ``digests``, all that a table holds; null if some can't be told apart."""
+    single = (F.abs("n") == 1) & (F.xxhash64("key", F.lit(-1)) == F.col("check"))
+    # A digest is read off every cell that it has to itself; the first row's cells tell what there is altogether.
+    read = cells.groupBy("id", F.when(single, F.col("key")).alias("digest")).agg(
+        F.bit_xor(F.when(F.col("row") == 0, F.col("key")).otherwise(0)).alias("held"))
+    return read.groupBy("id").agg(
+        F.collect_list("digest").alias("digests"), F.bit_xor("held").alias("held"), F.bit_xor("digest").alias("read")
+    ).select("id", F.when(F.col("held") == F.col("read"), F.col("digests")).alias("digests"))
+
+
+def differing(pairs: DataFrame) -> DataFrame:
+    """``id`` and ``digests`` that only one of the digest lists ``a`` and ``b`` has, for pairs that differ."""
+    found, left = None, pairs.repartition("id")
+    for attempt in count():
+        peeled = settled(peel(subtracted_tables(left, attempt)))
+        done = peeled.where(F.col("digests").isNotNull())
+        found = done if found is None else found.union(done)
+        stuck = peeled.where(F.col("digests").isNull()).select("id")
+        if stuck.isEmpty():
+            return found
+        left = pairs.join(stuck, "id")
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
@@ -158,13 +116,23 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     size = F.length("text")
     cut = F.floor(size / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), size - cut), F.substring("next_text", F.lit(1), cut))
-    rows = with_next_text(docs).select(
+    rows = settled(with_next_text(docs).select(
         "doc_id", size.cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
-        F.struct(digests(F.col("text")).alias("own"), digests(edited).alias("edited"),
-                 digests(F.col("next_text")).alias("next")).alias("of"))
-    return rows.select(
-        "doc_id", "n_chars", "edited_sha256", once(F.col("of"), lambda of: F.struct(
-            fingerprint(of["own"]).alias("fingerprint"), fingerprint(of["edited"]).alias("edited_fingerprint"),
-            likeness(of["own"], of["edited"]).alias("near_edited"),
-            likeness(of["own"], of["next"]).alias("near_next"))).alias("result")).select(
-        "doc_id", "n_chars", "edited_sha256", "result.*")
+        digests(F.col("text")).alias("own"), digests(edited).alias("edited"), digests(F.col("next_text")).alias("next")))
+    # The rows are settled, so these numbers stay the same wherever they are computed.
+    rows = rows.withColumn("id", 2 * F.monotonically_increasing_id())
+    pairs = rows.select(F.inline(F.array(*[
+        F.struct((F.col("id") + i).alias("id"), F.col("own").alias("a"), F.col(other).alias("b"))
+        for i, other in enumerate(("edited", "next"))])))
+    sizes = differing(pairs).select("id", F.size("digests").alias("differing"))
+    by_row = sizes.groupBy((F.col("id") - F.col("id") % 2).alias("id")).agg(*[
+        F.sum(F.when(F.col("id") % 2 == i, F.col("differing"))).alias(f"from_{other}")
+        for i, other in enumerate(("edited", "next"))])
+
+    def likeness(other: str) -> Column:
+        both, apart = F.size("own") + F.size(other), F.coalesce(f"from_{other}", F.lit(0))
+        return F.when(both == 0, 1.0).otherwise((both - apart) / (both + apart)).alias(f"near_{other}")
+
+    return rows.join(by_row, "id", "left").select(
+        "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"),
+        fingerprint(F.col("edited")).alias("edited_fingerprint"), likeness("edited"), likeness("next"))
