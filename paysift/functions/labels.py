@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,9 +27,10 @@ def inr_label(value: Column | str) -> Column:
     otherwise whole rupees with a comma every three digits, e.g. '₹99,999'.
     Decimal rounding is HALF_UP, so 112,500 reads '₹1.13 L'. NULL stays NULL.
     """
-    v = _col(value).cast("decimal(38,6)")
-    crore = F.round(v / F.lit(CRORE), 2).cast("decimal(38,2)").cast("string")
-    lakh = F.round(v / F.lit(LAKH), 2).cast("decimal(38,2)").cast("string")
+    # Multiplying by an exact decimal keeps every digit, so the value is rounded once.
+    v = _col(value).cast("decimal(24,2)")
+    crore = F.round(v * F.lit(1 / Decimal(CRORE)), 2).cast("string")
+    lakh = F.round(v * F.lit(1 / Decimal(LAKH)), 2).cast("string")
     rupees = F.format_number(F.round(v, 0), 0)
     return (
         F.when(v >= CRORE, F.concat(F.lit("₹"), crore, F.lit(" Cr")))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paysift.functions import normalized_status
 from paysift.operators import dashboard as dash
 from paysift.operators import diagnostics as dx
 from paysift.operators import enrich as en
@@ -438,7 +439,7 @@ def export_to_relational_db(spark: SparkSession, root: str) -> DataFrame:
     import uuid
     star = Star(spark, root)
     tables = _lookups(star)
-    tables["payments"] = vx.current_payments(star.payments)
+    tables["payments"] = vx.current_payments(star.payments).withColumn("status", normalized_status("status"))
     url = f"jdbc:derby:memory:paysift_{uuid.uuid4().hex};create=true"
     return ex.export_to_relational_db(spark, tables, url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
 

@@ -1,9 +1,9 @@
-"""Joining lookups onto the fact with a size-checked broadcast.
+"""Joining lookups onto the fact.
 
-Lookups such as banks or modes are small and fixed, so broadcasting them removes the
-shuffle of the fact. Some lookups grow with the data (payers), so a broadcast is only
-requested after a bounded count proves the table small; otherwise Spark plans a shuffle
-join (and AQE may still switch to a broadcast at run time from measured sizes).
+No join here forces a broadcast. Spark broadcasts a lookup whose measured size is below
+``spark.sql.autoBroadcastJoinThreshold``, which holds for banks or modes, and plans a
+shuffle join for one that has grown beyond it; adaptive execution corrects the choice at
+run time.
 """
 
 from __future__ import annotations
@@ -11,46 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Broadcast a lookup only when it has at most this many rows.
-BROADCAST_MAX_ROWS = 200_000
 
+def lookup(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Equi-join ``dim`` onto ``fact`` by ``key``."""
+    return fact.join(dim, on=key, how=how)
 
-# Decisions already proven in this process, keyed by (session, plan hash, bound). The
-# answer only chooses between a broadcast and a shuffle join, never changes a result.
-_PROVEN: dict[tuple[int, int, int], bool] = {}
 
-
-def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows; reads at most max_rows + 1 rows.
-
-    The bounded count runs once per distinct lookup plan and session.
-    """
-    key = (id(dim.sparkSession), dim.semanticHash(), max_rows)
-    if key not in _PROVEN:
-        _PROVEN[key] = dim.limit(max_rows + 1).count() <= max_rows
-    return _PROVEN[key]
-
-
-def small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` marked for broadcast when proven small, else unchanged."""
-    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
-
-
-def lookup(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-           max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Equi-join ``dim`` onto ``fact`` by ``key``, broadcasting it when proven small."""
-    return fact.join(small(dim, max_rows), on=key, how=how)
-
-
-def flag_known(fact: DataFrame, dim: DataFrame, fact_col: str, dim_key: str, flag: str,
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def flag_known(fact: DataFrame, dim: DataFrame, fact_col: str, dim_key: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: ``fact_col`` matches some ``dim_key`` (NULL when fact_col is NULL).
 
     The lookup keys are deduplicated first, so repeated keys never repeat fact rows.
     """
     keys = dim.select(F.col(dim_key).alias("__key")).where(F.col("__key").isNotNull()).distinct()
     keys = keys.withColumn("__hit", F.lit(True))
-    joined = fact.join(small(keys, max_rows), F.col(fact_col) == F.col("__key"), "left")
+    joined = fact.join(keys, F.col(fact_col) == F.col("__key"), "left")
     return joined.withColumn(
         flag, F.when(F.col(fact_col).isNull(), F.lit(None)).otherwise(F.coalesce(F.col("__hit"), F.lit(False)))
     ).drop("__key", "__hit")

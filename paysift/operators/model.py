@@ -91,7 +91,8 @@ def holdout_metrics(model: FailureModel, test: DataFrame) -> DataFrame:
     """Rows, failure rate, mean log loss and AUC of ``model`` on ``test``.
 
     Scored per feature cell; AUC counts, for each distinct score, the failures above
-    the successes scored lower (ties count half), over one row per distinct score.
+    the successes scored lower (ties count half), over one row per distinct score. It is NULL when the test period
+    has only failures or only successes.
     """
     cells = feature_cells(test).withColumn("p", F.lit(1.0) / (F.lit(1.0) + F.exp(-model.linear_score())))
     loss = F.sum(-(F.col("failed") * F.log(F.col("p")) + (F.col("n") - F.col("failed")) * F.log1p(-F.col("p"))))
@@ -105,7 +106,7 @@ def holdout_metrics(model: FailureModel, test: DataFrame) -> DataFrame:
         F.col("rows").cast("long").alias("test_rows"),
         (F.lit(100.0) * F.col("pos") / F.col("rows")).alias("test_failure_rate"),
         (F.col("loss") / F.col("rows")).alias("test_log_loss"),
-        (F.col("won") / (F.col("pos").cast("double") * (F.col("rows") - F.col("pos")))).alias("test_auc"),
+        F.try_divide("won", F.col("pos").cast("double") * (F.col("rows") - F.col("pos"))).alias("test_auc"),
     )
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from paysift.functions import epoch_seconds_ntz, hour_of_day, standard_normal, uniform, weighted_index
-from paysift.operators.joins import small
 from paysift.operators.risk import RULES, RiskRules, failure_probability, reason_weight_array
 
 # Lookup tables and the key column drawn from each.
@@ -71,7 +70,7 @@ def assign_keys(rows: DataFrame, lookups: dict[str, DataFrame], seed: int = 91)
         size = index.agg(F.count(F.lit(1)).alias("n"))  # one row, so broadcasting it is always safe
         pick = F.floor(uniform(seed, "row_id", col) * F.col("n")).cast("long")
         out = out.crossJoin(F.broadcast(size)).withColumn("idx", pick).drop("n")
-        out = out.join(small(index), "idx").drop("idx")
+        out = out.join(index, "idx").drop("idx")
     return out.select("row_id", *KEY_SOURCES)
 
 
@@ -142,9 +141,9 @@ def synthesize_payments(spark: SparkSession, rows: int, lookups: dict[str, DataF
     base = spark.range(1, rows + 1).withColumnRenamed("id", "row_id")
     keyed = assign_keys(base, lookups, seed).withColumn("txn_time", event_time(seed, "row_id"))
     labelled = keyed.withColumnRenamed("row_id", "txn_id") \
-        .join(small(lookups["banks"].select("bank_id", "bank_name")), "bank_id") \
-        .join(small(lookups["payment_modes"].select("mode_id", "mode_name")), "mode_id") \
-        .join(small(lookups["devices"].select("device_id", "device_type", "os_version")), "device_id") \
+        .join(lookups["banks"].select("bank_id", "bank_name"), "bank_id") \
+        .join(lookups["payment_modes"].select("mode_id", "mode_name"), "mode_id") \
+        .join(lookups["devices"].select("device_id", "device_type", "os_version"), "device_id") \
         .withColumn("hour", hour_of_day("txn_time"))
     status, reason = outcome_columns(seed, rules)
     delay = (F.lit(1) + F.floor(uniform(seed, "txn_id", "delay") * 30)).cast("int")

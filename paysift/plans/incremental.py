@@ -8,7 +8,7 @@ increment of batches:
 
 1. picks the newest version per txn_id within the increment;
 2. looks up the current version of just those txn_ids in the log (a semi join against
-   the increment's ids, broadcast when a bounded count proves them small);
+   the increment's ids);
 3. turns every change into a retraction of the old version's contribution and an
    addition of the new one, aggregated by (date, bank, mode);
 4. appends the changed versions to the log and merges the deltas into the aggregate,
@@ -25,13 +25,10 @@ from pyspark.sql import functions as F
 
 from paysift.functions import is_settled, normalized_status
 from paysift.operators.feed import latest_feed_versions, version_key
-from paysift.operators.joins import small
 from paysift.operators.kernel import LOST_TYPE
 from paysift.operators.versions import PAYMENT_COLUMNS, latest_per_key
 
 ORDER_FIELDS = ["ingested_at", "_source", "batch_id", "line_no"]
-# Broadcast an increment's touched ids when there are at most this many.
-TOUCHED_MAX_ROWS = 2_000_000
 AGG_KEYS = ["txn_date", "bank_id", "mode_id"]
 
 
@@ -73,7 +70,7 @@ def apply_increment(state: DataFrame, agg: DataFrame, valid_rows: DataFrame) ->
     """
     incoming = latest_feed_versions(valid_rows)
     touched = incoming.select("txn_id")
-    old = state.join(small(touched, TOUCHED_MAX_ROWS), "txn_id", "left_semi")
+    old = state.join(touched, "txn_id", "left_semi")
     if "increment" in old.columns:
         old = latest_per_key(old, "txn_id", [F.col("increment").desc()]).drop("increment")
     cols = PAYMENT_COLUMNS + ORDER_FIELDS[1:]

@@ -22,7 +22,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.functions import epoch_seconds_ntz
 from paysift.schemas import PAYMENTS
 
 PAYLOAD = [f.name for f in PAYMENTS.fields if f.name not in ("txn_id", "ingested_at")]
@@ -42,25 +41,15 @@ def payment_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def version_state(stream: DataFrame, payload: list[str] = PAYLOAD, expire_after: str | None = None) -> DataFrame:
+def version_state(stream: DataFrame, payload: list[str] = PAYLOAD) -> DataFrame:
     """Per txn_id, every distinct version delivered so far, tagged with its micro-batch time.
 
     A set, so identical copies delivered in one micro-batch keep one state entry.
 
-    By default state is kept for every payment forever, which is exact whatever arrives
-    later. With ``expire_after`` (e.g. ``"31 days"``) state is keyed by (txn_id, payment
-    time) under an event-time watermark of that delay, so Spark drops a payment's state
-    once the stream has moved that far past its time, and rows later than that are
-    ignored. That bounds state by the delay instead of by the history, and is exact only
-    when a payment's versions keep their txn_time and arrive within the delay.
+    State is kept for every payment, which is exact however late a version arrives.
     """
     version = F.struct(F.col("ingested_at"), F.current_timestamp().alias("seen_at"), *[F.col(c) for c in payload])
-    keys = ["txn_id"]
-    if expire_after:
-        stream = stream.withColumn("_event_at", F.timestamp_seconds(epoch_seconds_ntz("txn_time"))) \
-            .withWatermark("_event_at", expire_after)
-        keys.append("_event_at")
-    return stream.select(*keys, version.alias("v")).groupBy(*keys).agg(F.collect_set("v").alias("versions"))
+    return stream.select("txn_id", version.alias("v")).groupBy("txn_id").agg(F.collect_set("v").alias("versions"))
 
 
 def changes(batch: DataFrame) -> DataFrame:
@@ -112,10 +101,10 @@ def read_current(spark: SparkSession, target: str) -> DataFrame:
 
 
 def stream_ingest_payments(spark: SparkSession, source: str, work_dir: str,
-                           max_files_per_trigger: int | None = None, expire_after: str | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the ingest stream over what ``source`` holds now, then return the current table."""
     target = f"{work_dir}/current"
-    state = version_state(payment_stream(spark, source, max_files_per_trigger), expire_after=expire_after)
+    state = version_state(payment_stream(spark, source, max_files_per_trigger))
     run_available(state, ingest_sink(target), f"{work_dir}/checkpoint")
     return read_current(spark, target)
 

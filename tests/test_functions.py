@@ -6,7 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
-from paysift.functions import epoch_seconds_ntz, pct, uniform, weighted_index
+from paysift.functions import epoch_seconds_ntz, inr_label, pct, uniform, weighted_index
 
 
 def test_rates_are_exact_for_huge_counts(spark):
@@ -33,3 +33,11 @@ def test_weighted_index_edges(spark):
 def test_epoch_seconds_of_wall_clock_time(spark):
     df = spark.sql("SELECT TIMESTAMP_NTZ'2025-01-01 00:00:01' AS t")
     assert df.select(epoch_seconds_ntz("t").alias("s")).first()["s"] == 1735689601
+
+
+def test_rupee_labels_are_rounded_once(spark):
+    cases = {"100499.99": "₹1.00 L", "112499.99": "₹1.12 L", "112500.00": "₹1.13 L", "10049997.00": "₹1.00 Cr",
+             "10049999.99": "₹1.00 Cr", "10050000.00": "₹1.01 Cr", "99999.49": "₹99,999", "12345678901234567890.12":
+             "₹1234567890123.46 Cr"}
+    df = spark.createDataFrame([(Decimal(v),) for v in cases], "v decimal(22,2)")
+    assert [r["label"] for r in df.select(inr_label("v").alias("label")).collect()] == list(cases.values())

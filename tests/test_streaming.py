@@ -81,14 +81,3 @@ def test_bank_alert_thresholds_and_late_corrections(spark, scratch):
     second = {r["bank_name"]: (r["total"], r["failed"])
               for r in sa.stream_bank_alerts(spark, f"{src}/part*/*.parquet", work, banks).collect()}
     assert second == {"Aravali Union Bank": (20, 6), "Nilgiri Commerce Bank": (20, 6)}
-
-
-def test_expiring_state_gives_the_same_totals_when_versions_keep_their_time(spark, small_root, scratch):
-    star = Star(spark, small_root)
-    out = sa.stream_bank_totals(spark, sv.source_glob(small_root), f"{scratch}/expiring", star.banks,
-                                expire_after="31 days")
-    expected = dx.failure_by_bank(vx.settled_payments(vx.current_payments(star.payments)), star.banks)
-    assert as_bag(out.collect()) == as_bag(expected.collect())
-    current = sv.stream_ingest_payments(spark, sv.source_glob(small_root), f"{scratch}/expiring_ingest",
-                                        expire_after="31 days")
-    assert as_bag(current.collect()) == as_bag(vx.current_payments(star.payments).collect())
