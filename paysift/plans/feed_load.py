@@ -1,54 +1,68 @@
 """Loading feed batches: typed rows and quarantine, and merging corrections into payments.
 
-Typed and quarantined lines are written partitioned by batch_id with dynamic partition
-overwrite: a batch already loaded is skipped, and a batch interrupted mid-write is
-simply written again on the next run (only committed partitions are ever visible), so
-a restart ends with the same tables as one clean run.
+Typed and quarantined lines are appended to two tables partitioned by batch_id. What is
+loaded is decided line by line: lines that are already in either table are skipped, so a
+rerun adds nothing, lines that land later for a loaded batch are added to it, and a run
+that was interrupted is completed by the next one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from paysift.operators import feed as fd
 from paysift.plans.publish import new_version_id, publish, published_version, read_published, version_path
 from paysift.schemas import PAYMENTS
 
 
-def _loaded_batches(spark: SparkSession, path: str) -> DataFrame | None:
+# Lines of one batch that go to one file; a larger batch is split.
+LINES_PER_FILE = 1_000_000
+
+
+def _read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table partitioned by batch_id, or None if nothing has been written yet.
+
+    Batch ids are text; left to itself, Spark would read an id such as 007 as a number.
+    """
     try:
-        return spark.read.parquet(path).select("batch_id").distinct()
-    except Exception as err:  # nothing written yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err) or "does not exist" in str(err):
+        found = spark.read.parquet(path).schema
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
+    fields = [StructField("batch_id", StringType()) if f.name == "batch_id" else f for f in found]
+    return spark.read.schema(StructType(fields)).parquet(path)
 
 
-def _write_batches(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+def _append_lines(df: DataFrame, path: str) -> None:
+    """Appends lines, gathered by batch so that each batch gets few files."""
+    part = F.floor(F.col("line_no") / LINES_PER_FILE)
+    df.repartition("batch_id", part).write.mode("append").partitionBy("batch_id").parquet(path)
 
 
 def ingest_feed_batches(spark: SparkSession, feed: DataFrame, lookups: Mapping[str, DataFrame],
                         target: str) -> dict[str, int]:
-    """Append the valid lines of batches not loaded yet to ``target``/valid, the rest to ``target``/quarantine.
+    """Append the valid lines not loaded yet to ``target``/valid, the rest to ``target``/quarantine.
 
-    Returns how many new batches were loaded.
+    Returns how many batches had new lines.
     """
     valid_path, bad_path = f"{target}/valid", f"{target}/quarantine"
-    done = _loaded_batches(spark, f"{target}/batches")
-    new_lines = feed if done is None else feed.join(done, "batch_id", "left_anti")
-    parsed = fd.parse_lines(fd.distinct_lines(new_lines), lookups).cache()
+    new_lines = fd.distinct_lines(feed)
+    for path in (valid_path, bad_path):
+        loaded = _read_batches(spark, path)
+        if loaded is not None:
+            new_lines = new_lines.join(loaded.select("batch_id", "line_no"), ["batch_id", "line_no"], "left_anti")
+    parsed = fd.parse_lines(new_lines, lookups).cache()
     try:
-        batches = parsed.select("batch_id").distinct()
-        count = batches.count()
+        count = parsed.select("batch_id").distinct().count()
         if count:
-            _write_batches(fd.valid_rows(parsed), valid_path)
-            _write_batches(fd.quarantine_rows(parsed), bad_path)
-            # The ledger is written last: a batch counts as loaded only once both tables hold it.
-            _write_batches(batches.withColumn("loaded_at", F.current_timestamp()), f"{target}/batches")
+            _append_lines(fd.valid_rows(parsed), valid_path)
+            _append_lines(fd.quarantine_rows(parsed), bad_path)
         return {"new_batches": count}
     finally:
         parsed.unpersist()
@@ -56,11 +70,14 @@ def ingest_feed_batches(spark: SparkSession, feed: DataFrame, lookups: Mapping[s
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     """Typed rows of every loaded batch, in the column order of the feed ingest."""
-    return spark.read.parquet(f"{target}/valid").select(*fd.TYPED_COLUMNS)
+    return _read_batches(spark, f"{target}/valid").select(*fd.TYPED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/quarantine").select("batch_id", "line_no", "failed_column")
+    found = _read_batches(spark, f"{target}/quarantine")
+    if found is None:  # no line was ever rejected
+        return spark.createDataFrame([], "batch_id string, line_no int, failed_column string")
+    return found.select("batch_id", "line_no", "failed_column")
 
 
 def publish_payments(spark: SparkSession, payments: DataFrame, base: str) -> str:

@@ -71,6 +71,18 @@ def test_batch_load_skips_loaded_batches_and_restarts_cleanly(spark, scratch):
     assert fl.read_quarantine(spark, scratch).count() == 1
 
 
+def test_late_lines_join_their_loaded_batch(spark, scratch):
+    lk = lookups(spark)
+    early, late = [line("007", 2), line("007", 3, txn_id="951")], [line("007", 3, txn_id="951"), line("007", 4, txn_id="952")]
+    fl.ingest_feed_batches(spark, feed_of(spark, early), lk, scratch)
+    assert fl.read_quarantine(spark, scratch).count() == 0
+    for _ in range(2):
+        fl.ingest_feed_batches(spark, feed_of(spark, late), lk, scratch)
+        loaded = fl.read_ingested(spark, scratch)
+        assert sorted((r["batch_id"], r["line_no"], r["txn_id"]) for r in loaded.collect())[1:] == [
+            ("007", 3, 951), ("007", 4, 952)]
+
+
 def test_merge_is_newest_wins_and_rerunnable(spark, scratch):
     base = [payment(901, "PENDING"), payment(5, "SUCCESS")]
     fl.publish_payments(spark, frame(spark, "payments", base), scratch)
