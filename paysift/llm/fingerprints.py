@@ -8,6 +8,7 @@ the cells that hold a single one. Pairs of texts for which some digests stay mix
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from paysift.llm.tables import settled
 
 #: Characters in a piece of a paragraph, at most.
-PIECE = 96
+PIECE = 128
 #: Rows of a table, and cells in each for every digest of both texts. Empty cells take no space. With these, one pair
 #: in a hundred needs a second, four times larger table.
 ROWS, CELLS, GROWTH = 4, 8, 4
@@ -62,11 +63,14 @@ def peel(cells: DataFrame) -> DataFrame:
     ).select("id", F.when(F.col("held") == F.col("read"), F.col("digests")).alias("digests"))
 
 
-def differing(pairs: DataFrame) -> DataFrame:
-    """``id`` and ``digests`` that only one of the digest lists ``a`` and ``b`` has, for pairs that differ."""
+def differing(pairs: DataFrame, keep: Callable[[Column], Column] = F.col) -> DataFrame:
+    """``id`` and ``digests`` that only one of the digest lists ``a`` and ``b`` has, for pairs that differ.
+
+    ``keep`` turns the list into what is stored of it.
+    """
     found, left = None, pairs.repartition("id")
     for attempt in count():
-        peeled = settled(peel(subtracted_tables(left, attempt)))
+        peeled = settled(peel(subtracted_tables(left, attempt)).select("id", keep("digests").alias("digests")))
         done = peeled.where(F.col("digests").isNotNull())
         found = done if found is None else found.union(done)
         stuck = peeled.where(F.col("digests").isNull()).select("id")
@@ -93,12 +97,13 @@ def with_next_text(docs: DataFrame) -> DataFrame:
         inside = ((F.col("key") - low) / (high - low) * finer).cast("long")
         area = F.when(F.col("key") >= low, i * finer + F.least(inside, F.lit(finer - 1))).otherwise(area)
     rows = rows.withColumn("area", area)
-    order = Window.orderBy("area")
-    firsts = settled(rows.groupBy("area").agg(F.min("key").alias("first")))
-    following = firsts.select("area", F.coalesce(F.lead("first").over(order), F.first("first").over(order)).alias("key"))
     # Of several rows with the same id, the one that comes first by its text's hash is the next document.
-    borders = (rows.select("key", "text").join(following, "key").groupBy("area", "key")
-               .agg(F.min_by("text", F.xxhash64("text")).alias("text")))
+    firsts = settled(rows.groupBy("area").agg(
+        F.min_by(F.struct("key", "text"), F.struct("key", F.xxhash64("text"))).alias("first")))
+    order = Window.orderBy("area")
+    following = firsts.select(F.col("area").alias("before"), F.coalesce(
+        F.lead("area").over(order), F.first("area").over(order)).alias("area"))
+    borders = firsts.join(following, "area").select("first.key", "first.text", F.col("before").alias("area"))
     every = rows.select("doc_id", "key", "text", "area", F.lit(False).alias("border")).union(
         borders.select(F.lit(None).cast("long"), "key", "text", "area", F.lit(True)))
     place = Window.partitionBy("area").orderBy("border", "key", F.xxhash64("text"))
@@ -124,7 +129,11 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     pairs = rows.select(F.inline(F.array(*[
         F.struct((F.col("id") + i).alias("id"), F.col("own").alias("a"), F.col(other).alias("b"))
         for i, other in enumerate(("edited", "next"))])))
-    sizes = differing(pairs).select("id", F.size("digests").alias("differing"))
+
+    def size_of(found: str) -> Column:
+        return F.when(F.col(found).isNotNull(), F.size(found))
+
+    sizes = differing(pairs, size_of).withColumnRenamed("digests", "differing")
     by_row = sizes.groupBy((F.col("id") - F.col("id") % 2).alias("id")).agg(*[
         F.sum(F.when(F.col("id") % 2 == i, F.col("differing"))).alias(f"from_{other}")
         for i, other in enumerate(("edited", "next"))])
