@@ -332,6 +332,13 @@ def upsert_feed_into_payments(spark: SparkSession, root: str) -> DataFrame:
     return read_published(spark, base, "payments", PAYMENTS)
 
 
+def feed_correction_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Which columns each correction in the feed changed."""
+    star = Star(spark, root)
+    return fd.correction_changes(vx.current_payments(star.payments),
+                                 fd.ingest_payment_feed(star.payment_feed, _lookups(star)))
+
+
 def ingest_payment_feed(spark: SparkSession, root: str) -> DataFrame:
     """Load every batch of the feed into typed and quarantine tables; return the typed rows."""
     star = Star(spark, root)

@@ -94,3 +94,14 @@ def test_merge_is_newest_wins_and_rerunnable(spark, scratch):
     assert once == twice
     status = {r["txn_id"]: r["status"] for r in once}
     assert status == {901: "FAILED", 5: "SUCCESS"}
+
+
+def test_corrections_are_compared_with_the_version_they_replace(spark):
+    current = frame(spark, "payments", [payment(901, "PENDING")])
+    rows = [line("b1", 2, txn_id="901", status="FAILED", reason_id="1"),
+            line("b1", 3, txn_id="901", status="FAILED", reason_id="1"), line("b1", 4, txn_id="960"), line("b2", 2, txn_id="960", amount="77.00")]
+    valid = fd.ingest_payment_feed(feed_of(spark, rows + rows[:1]), lookups(spark))
+    got = {(r["batch_id"], r["line_no"]): (r["txn_id"], r["changed_columns"])
+           for r in fd.correction_changes(current, valid).collect()}
+    assert set(got) == {("b1", 2), ("b1", 3), ("b2", 2)}
+    assert {"status", "reason_id"} <= set(got["b1", 2][1]) and got["b1", 3][1] == [] and got["b2", 2] == (960, ["amount"])
