@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.llm import boilerplate, decontamination, fingerprints, language, lengths, near_duplicates, packing, quality, toxicity, urls
+from paysift.llm import (boilerplate, decontamination, fingerprints, language, lengths, near_duplicates,
+                         packing, quality, toxicity, urls)
 from paysift.llm.tables import read
 
 
