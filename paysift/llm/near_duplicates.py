@@ -4,7 +4,8 @@ A document is the set of its five-word shingles, weighted by TF-IDF. Improved co
 shingles so that two documents draw the same one with a probability equal to their weighted Jaccard similarity.
 Documents that agree on all draws of a band share a bucket. In each bucket all members are compared with a few
 pivots, not with each other, so that work grows with the members and not with their pairs; the exact similarity
-decides. Linked documents form groups, and pivots are drawn anew until they link no further groups.
+decides. Linked documents form groups, and pivots are drawn anew until they link no further groups. In groups of
+thousands, a document that resembles very few of the others, and those only just, may be missed.
 """
 
 from __future__ import annotations
