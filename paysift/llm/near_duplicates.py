@@ -2,16 +2,15 @@
 
 A document is the set of its five-word shingles, weighted by TF-IDF. Improved consistent weighted sampling draws
 shingles so that two documents draw the same one with a probability equal to their weighted Jaccard similarity.
-Documents that agree on all draws of a band share a bucket. In each bucket all members are compared with a few
-pivots, not with each other, so that work grows with the members and not with their pairs; the exact similarity
-decides. Linked documents form groups, and pivots are drawn anew until they link no further groups. In groups of
-thousands, a document that resembles very few of the others, and those only just, may be missed.
+Documents that agree on all draws of a band share a bucket. In a large bucket all members are first compared with one
+pivot, the likeliest source of the others, which links most of them. What it leaves in different groups is then
+compared in full, many documents at once, so that every two members of a bucket end up in one group or have been
+found to differ. The exact similarity decides each time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -25,8 +24,12 @@ from paysift.llm.tables import settled, texts
 SIMILAR = 0.8
 #: Bands and draws in each. Documents just at the threshold share a bucket with a probability of 99.9 %.
 BANDS, DRAWS = 10, 3
-#: Pivots that a bucket draws at random in each round but the first.
-PIVOTS = 2
+#: Members up to which a bucket's documents are compared pair by pair from the start.
+FEW = 4
+#: Documents of a large bucket that are compared with as many others at once.
+BLOCK = 500
+#: Shingles that are compared at once.
+COLUMNS = 4096
 #: Words in a smaller share of documents than this all weigh the same, so at most 1000 times the words of an average
 #: document have a weight of their own, however large the corpus is.
 RAREST = 1e-3
@@ -149,6 +152,76 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, weights: Weights) -> DataFr
     return pairs.join(right, "right").join(left, "left").mapInPandas(check, "left_group long, right_group long")
 
 
+def linked_groups(docs: pd.DataFrame, weights: Weights) -> pd.DataFrame:
+    """Pairs of groups (``left_group``, ``right_group``) that near-duplicates among ``docs`` link, directly or not.
+
+    A product of matrices bounds the similarity of all documents in different groups from above. Where the bound
+    reaches the threshold, the exact similarity decides, for as long as the two groups aren't linked.
+    """
+    values, groups = docs["text"].tolist(), docs["group"].to_numpy()
+    names, group = np.unique(groups, return_inverse=True)
+    # Two documents of different groups can't both be in the largest.
+    outside = np.flatnonzero(group != np.bincount(group).argmax())
+    found = [weighted_shingles(*word_hashes(values[part]), weights) for part in _parts(values)]
+    shingles, weight, number = (np.concatenate(x) for x in zip(*found))
+    doc = np.repeat(np.arange(len(values)), number)
+    total = np.bincount(doc, weight, len(values))
+    _, column, shared = np.unique(shingles, return_inverse=True, return_counts=True)
+    column = np.where(shared > 1, np.cumsum(shared > 1) - 1, -1)[column]
+    order = np.argsort(column, kind="stable")
+    column, doc, root = column[order], doc[order], np.sqrt(weight[order])
+    overlap = np.zeros((len(outside), len(values)), np.float32)
+    for start in range(0, int(column.max(initial=-1)) + 1, COLUMNS):
+        some = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        part = np.zeros((len(values), COLUMNS), np.float32)
+        part[doc[some], column[some] - start] = root[some]
+        overlap += part[outside] @ part.T
+    # The root of two weights' product is never less than the smaller weight. The margin covers rounding.
+    bound = overlap / np.maximum(total[outside, None] + total - overlap, 1e-12)
+    x, y = np.nonzero((bound >= SIMILAR - 1e-3) & (group[outside, None] != group))
+    order = np.argsort(-bound[x, y], kind="stable")
+    x, y = outside[x[order]], y[order]
+    into, links = np.arange(len(names)), []
+    while len(x):
+        low, high = np.minimum(into[group[x]], into[group[y]]), np.maximum(into[group[x]], into[group[y]])
+        apart = np.flatnonzero(low != high)
+        _, first = np.unique(low[apart] * len(names) + high[apart], return_index=True)
+        tried = apart[first]
+        alike = similarities([values[i] for i in x[tried]], [values[i] for i in y[tried]], weights) >= SIMILAR
+        for i in tried[alike]:
+            a, b = into[group[x[i]]], into[group[y[i]]]
+            if a != b:
+                into[into == max(a, b)] = min(a, b)
+                links.append((names[group[x[i]]], names[group[y[i]]]))
+        left = np.setdiff1d(apart, tried)
+        x, y = x[left], y[left]
+    return pd.DataFrame(links, columns=["left_group", "right_group"], dtype="int64")
+
+
+def links_left(members: DataFrame, docs: DataFrame, weights: Weights) -> DataFrame:
+    """Links between the groups that still share a bucket of more than ``FEW`` members.
+
+    Members outside a bucket's largest group are compared with all others, in blocks, so no task gets a whole bucket.
+    """
+    sizes = members.groupBy("band", "hash", "group").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("member")).alias("x"), F.bit_xor(F.xxhash64("member", F.lit(1))).alias("y"))
+    buckets = sizes.groupBy("band", "hash").agg(
+        F.sum("n").alias("size"), F.max(F.struct("n", "group")).alias("main"), F.bit_xor("x").alias("x"), F.bit_xor("y").alias("y"))
+    # Bands often put the same documents together; one of such buckets is enough.
+    buckets = buckets.where((F.col("size") > FEW) & (F.col("main.n") < F.col("size"))).groupBy("size", "x", "y").agg(
+        F.min(F.struct("band", "hash", "main")).alias("bucket")).select("size", "bucket.*")
+    rows = F.ceil((F.col("size") - F.col("main.n")) / BLOCK).cast("int")
+    columns = F.ceil(F.col("size") / BLOCK).cast("int")
+    row, column = F.pmod(F.xxhash64("member"), rows).cast("int"), F.pmod(F.xxhash64("member"), columns).cast("int")
+    down = F.transform(F.sequence(F.lit(0), rows - 1), lambda i: F.struct(i.alias("row"), column.alias("column")))
+    across = F.transform(F.sequence(F.lit(0), columns - 1), lambda i: F.struct(row.alias("row"), i.alias("column")))
+    blocks = F.when(F.col("group") == F.col("main.group"), down).otherwise(F.array_union(down, across))
+    dealt = members.join(buckets, ["band", "hash"]).select("band", "hash", "member", "group", F.explode(blocks).alias("block"))
+    full = dealt.join(docs.select(F.col("doc_id").alias("member"), "text"), "member")
+    return full.groupBy("band", "hash", "block").applyInPandas(
+        lambda some: linked_groups(some, weights), "left_group long, right_group long")
+
+
 def connected(links: DataFrame) -> DataFrame | None:
     """``node`` and ``group``, the smallest node that it is linked with over any number of links; None without links.
 
@@ -183,28 +256,21 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     involved = members.groupBy(F.col("member").alias("doc_id")).agg(F.sum("n").alias("met"))
     compared = settled(texts(docs).join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
-    members = settled(members.drop("n").withColumn("group", F.col("member")).join(
+    members = settled(members.withColumn("group", F.col("member")).join(
         involved.withColumnRenamed("doc_id", "member"), "member"))
-    checked = None
-    for turn in count():
-        # Copies with edits of their own may resemble only their common source. It shares buckets with most others, so
-        # it is the first pivot. Later ones are random, so that a document meets many members of a large group.
-        who = F.struct("member", "group")
-        drawn = [F.max_by(who, F.struct("met", "member"))] if turn == 0 else [
-            F.min_by(who, F.xxhash64("member", "band", F.lit(turn * PIVOTS + i))) for i in range(PIVOTS)]
-        pivots = members.groupBy("band", "hash").agg(F.array_distinct(F.array(*drawn)).alias("pivots"))
-        pairs = members.join(pivots, ["band", "hash"]).select(who.alias("x"), F.explode("pivots").alias("y"))
-        pairs = pairs.where("x.group <> y.group").select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
-        pairs = pairs.distinct().select(F.col("x.member").alias("left"), F.col("y.member").alias("right"),
-                                        F.col("x.group").alias("left_group"), F.col("y.group").alias("right_group"))
-        pairs = settled(pairs if checked is None else pairs.join(checked, ["left", "right"], "left_anti"))
-        found = similar_pairs(pairs, compared, weights)
-        merged = connected(found.select(F.col("left_group").alias("left"), F.col("right_group").alias("right")))
+    few, many = members.where(F.col("n") <= FEW), members.where(F.col("n") > FEW)
+    # Copies with edits of their own may resemble only their common source. It shares buckets with most others.
+    pivots = many.groupBy("band", "hash").agg(F.max_by("member", F.struct("met", "member")).alias("other"))
+    others = few.select("band", "hash", F.col("member").alias("other")).union(pivots)
+    pairs = members.join(others, ["band", "hash"]).where((F.col("n") > FEW) & (F.col("member") != F.col("other"))
+                                                         | (F.col("member") < F.col("other")))
+    pairs = pairs.select(F.least("member", "other").alias("left"), F.greatest("member", "other").alias("right")).distinct()
+    pairs = pairs.select("left", "right", F.col("left").alias("left_group"), F.col("right").alias("right_group"))
+    members = members.select("member", "band", "hash", "group")
+    for find in (lambda: similar_pairs(pairs, compared, weights), lambda: links_left(members, compared, weights)):
+        merged = connected(find().select(F.col("left_group").alias("left"), F.col("right_group").alias("right")))
         if merged is not None:
             members = settled(_regrouped(members, merged))
-        elif turn:
-            break
-        checked = pairs.select("left", "right") if checked is None else checked.union(pairs.select("left", "right"))
     grouped = members.select(F.col("member").alias("copy"), "group").distinct()
     groups = copies.select("a", "b", "copy").join(grouped, "copy", "left").select(
         "a", "b", F.coalesce("group", "copy").alias("group"))
