@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.llm import (boilerplate, decontamination, fingerprints, language, lengths, near_duplicates,
-                         packing, quality, toxicity, urls)
+from paysift.llm import (boilerplate, decontamination, fingerprints, language, lengths, lexical, near_duplicates,
+                         packing, pages, quality, toxicity, urls)
 from paysift.llm.tables import read
 
 
@@ -59,3 +59,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and its edited version, and their likeness."""
     return fingerprints.fingerprint_edits(read(spark, folder, "documents"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Article text of every page, without menus, adverts, comments and markup."""
+    return pages.extract_main_text(read(spark, folder, "pages"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by exact lexical scores."""
+    return lexical.rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
