@@ -153,24 +153,32 @@ def plan_repairs(turns: DataFrame, costs: Costs = Costs()) -> DataFrame:
 def _edited_places(plans: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """What each turn of the repaired conversations is made from."""
     for batch in plans:
-        for conv_id, audit in zip(batch["conv_id"], batch["audit"]):
-            edits = np.frombuffer(audit.encode(), "S1")
-            stays = edits != b"D"
-            count = int(stays.sum())
-            # Roles alternate, so an odd number of turns means that the first one is the system's.
-            assistant = (np.arange(count) + count) % 2 == 1
-            yield pd.DataFrame({
-                "conv_id": pd.array([conv_id] * count, "Int64" if not isinstance(conv_id, str) else "string"),
-                "place": np.where(edits == b"I", 0, np.cumsum(edits != b"I"))[stays],
-                "repaired_place": np.arange(1, count + 1), "edit": edits[stays].astype(str),
-                "expected": np.where(assistant, ROLES["a"], ROLES["u"])})
+        edits = np.frombuffer("".join(batch["audit"]).encode(), "S1")
+        conversation = np.repeat(np.arange(len(batch)), batch["audit"].str.len())
+        start = np.searchsorted(conversation, np.arange(len(batch)))
+
+        def numbered(counted: np.ndarray) -> np.ndarray:
+            """Number from 1 of each counted edit within its conversation."""
+            before = np.concatenate([[0], np.cumsum(counted)])
+            return before[1:] - before[start][conversation]
+
+        stays = edits != b"D"
+        place, repaired_place = numbered(edits != b"I"), numbered(stays)
+        count = np.bincount(conversation, stays, len(batch)).astype(np.int64)
+        # Roles alternate and end with the assistant, so counting back from the end tells them apart.
+        assistant = (count[conversation] - repaired_place) % 2 == 0
+        yield pd.DataFrame({
+            "conv_id": batch["conv_id"].to_numpy()[conversation[stays]],
+            "place": np.where(edits == b"I", 0, place)[stays], "repaired_place": repaired_place[stays],
+            "edit": edits[stays].astype(str), "expected": np.where(assistant, ROLES["a"], ROLES["u"])[stays]})
 
 
 def repaired_turns(turns: DataFrame, plans: DataFrame) -> DataFrame:
     """Turns after the planned edits: ``conv_id``, ``place`` (from 1), ``role`` and ``text``."""
-    kind = plans.schema["conv_id"].dataType.simpleString()
-    edits = plans.select("conv_id", "audit").mapInPandas(
-        _edited_places, f"conv_id {kind}, place int, repaired_place int, edit string, expected string")
+    kind = plans.schema["conv_id"].dataType
+    edits = plans.select(F.col("conv_id").cast("string"), "audit").mapInPandas(
+        _edited_places, "conv_id string, place int, repaired_place int, edit string, expected string")
+    edits = edits.withColumn("conv_id", F.col("conv_id").cast(kind))
     old = turns.select(F.col("conv_id").alias("old_conv"), F.col("place").alias("old_place"), "role", "text")
     joined = edits.join(old, F.col("conv_id").eqNullSafe(F.col("old_conv")) & (F.col("place") == F.col("old_place")), "left")
     return joined.select("conv_id", F.col("repaired_place").alias("place"),
@@ -209,7 +217,7 @@ def transcript_digests(turns: DataFrame) -> DataFrame:
     ``turns`` has ``conv_id``, ``place`` from 1 without gaps, ``role`` and ``text``.
     """
     find_package(turns.sparkSession)
-    kind = turns.schema["conv_id"].dataType.simpleString()
-    lines = turns.select("conv_id", "place", F.concat("role", F.lit(":"), "text").alias("line"))
+    lines = turns.select(F.col("conv_id").cast("string"), "place", F.concat("role", F.lit(":"), "text").alias("line"))
     ordered = lines.repartition("conv_id").sortWithinPartitions("conv_id", "place")
-    return ordered.mapInPandas(_digests, f"conv_id {kind}, sha256 string")
+    digests = ordered.mapInPandas(_digests, "conv_id string, sha256 string")
+    return digests.withColumn("conv_id", F.col("conv_id").cast(turns.schema["conv_id"].dataType))

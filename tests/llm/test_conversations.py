@@ -62,11 +62,12 @@ def test_faults_and_repairs(spark):
         (1, 5, "user", "And now?"), (1, 6, "user", "Then this. "),
         (2, 1, "user", " \t\n"), (2, 2, "assistant", "Cut off in the"),
         (3, None, None, None), (3, None, "user", "Without a number."), (None, 4, "user", "A?"), (None, 5, "assistant", "B."),
+        (2 ** 62 + 1, 1, "user", "C?"), (2 ** 62 + 1, 2, "assistant", "D."),
     ])
     assert plans == {1: (2, 0, 1, 0, 2, 3, "KKKDKR"), 2: (0, 1, 0, 1, 0, 4, "DD"), 3: (0, 1, 0, 0, 1, 4, "DD"),
-                     None: (0, 0, 0, 0, 0, 0, "KK")}
+                     None: (0, 0, 0, 0, 0, 0, "KK"), 2 ** 62 + 1: (0, 0, 0, 0, 0, 0, "KK")}
     assert lines == {1: ["system:Be kind.", "user:Hello?", "assistant:Hi!", "user:And now?", "assistant:Then this. "],
-                     None: ["user:A?", "assistant:B."]}
+                     None: ["user:A?", "assistant:B."], 2 ** 62 + 1: ["user:C?", "assistant:D."]}
 
 
 def test_inserted_turns_are_empty(spark):
