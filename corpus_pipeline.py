@@ -20,8 +20,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cuts lines that many sites share out of the texts; ``n_chars`` follows."""
-    cleaned = boilerplate.remove_boilerplate(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cuts lines that many sites share out of the texts; ``n_chars`` follows.
+
+    Near copies of a document, which the next stage drops, count as one, so that they don't lose what they share.
+    """
+    cleaned = boilerplate.remove_boilerplate(docs, counted=near_duplicates.one_of_each_group(docs)).withColumn("n_chars", F.length("text").cast("long"))
     return cleaned.select(docs.columns)
 
 
