@@ -19,7 +19,9 @@ from paysift.operators import approx as ap
 from paysift.operators import measures as ms
 from paysift.operators import model as ml
 from paysift.operators import payers as py
+from paysift.operators import pockets as pk
 from paysift.operators import quality as qc
+from paysift.operators import restatement as rs
 from paysift.operators import risk as rk
 from paysift.operators import series as se
 from paysift.operators import synth as sy
@@ -32,6 +34,7 @@ from paysift.plans import feed_load as fl
 from paysift.plans import incremental as inc
 from paysift.plans import load as ld
 from paysift.plans import reports as rp
+from paysift.plans import star_files as sf
 from paysift.sources import Star
 from paysift.streaming import aggregates as sa
 from paysift.streaming import versions as sv
@@ -347,6 +350,33 @@ def ingest_payment_feed(spark: SparkSession, root: str) -> DataFrame:
     return fl.read_ingested(spark, target)
 
 
+def repair_quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Load the feed, then repair and load what was quarantined only for the way it was written."""
+    star, target = Star(spark, root), new_run_dir(spark, "feed")
+    fl.ingest_feed_batches(spark, star.payment_feed, _lookups(star), target)
+    return fl.repair_quarantined_lines(spark, star.payment_feed, _lookups(star), target)
+
+
+def monthly_close_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's figures at its close and now."""
+    star = Star(spark, root)
+    return rs.monthly_close_restatement(star.payments, fd.ingest_payment_feed(star.payment_feed, _lookups(star)))
+
+
+# --- causes of failures ---------------------------------------------------------
+
+def failure_pocket_search(spark: SparkSession, root: str) -> DataFrame:
+    return pk.failure_pockets(_enriched(Star(spark, root)))
+
+
+def fix_impact(spark: SparkSession, root: str) -> DataFrame:
+    return pk.fix_impact(_enriched(Star(spark, root)))
+
+
+def rate_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return pk.rate_change_drivers(_enriched(Star(spark, root)))
+
+
 # --- series -------------------------------------------------------------------
 
 def daily_failure_series(spark: SparkSession, root: str) -> DataFrame:
@@ -404,11 +434,23 @@ def assign_outcome(spark: SparkSession, root: str) -> DataFrame:
     return sy.assign_outcome(_enriched(Star(spark, root)), seed=91)
 
 
-def synthesize_star(spark: SparkSession, root: str) -> DataFrame:
-    """Synthetic payments over the star's lookups, as many as the payments table holds."""
+def _synthetic_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     star = Star(spark, root)
-    rows = star.payments.count()
-    return sy.synthesize_star(spark, rows, _lookups(star), seed=91)["payments"]
+    return sy.synthesize_star(spark, _lookups(star), star.users.count(), seed=91)
+
+
+def synthesize_star(spark: SparkSession, root: str) -> DataFrame:
+    """The payments of a synthetic star with as many payers as the users table."""
+    return _synthetic_star(spark, root)["payments"]
+
+
+def synthetic_star_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    """Generates a star, loads it with all constraints checked, and compares its failure rates with the rules."""
+    made, target = _synthetic_star(spark, root), new_run_dir(spark, "synthetic_star")
+    made[sf.FACT] = made.pop("payments").drop("ingested_at")
+    sf.publish_star(spark, made, target)
+    loaded = {name: read_published(spark, target, name, schema) for name, schema in sf.FILE_SCHEMAS.items()}
+    return sy.diagnose_star(loaded | {"payments": loaded[sf.FACT]})
 
 
 # --- failure model ---------------------------------------------------------------
@@ -429,6 +471,13 @@ def load_star_all_or_nothing(spark: SparkSession, root: str) -> DataFrame:
     return ld.load_star_all_or_nothing(spark, star.payment_feed, _lookups(star), new_run_dir(spark, "star"))
 
 
+def load_star_from_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Load the star delivered as CSV files and return its payments with their labels."""
+    target = new_run_dir(spark, "star_from_csv")
+    sf.load_star_from_csv(spark, Star(spark, root).table("star_files"), target)
+    return sf.labelled_transactions(spark, target)
+
+
 def export_payments_csv(spark: SparkSession, root: str) -> DataFrame:
     path = new_run_dir(spark, "payments_csv")
     ex.write_payments_csv(vx.current_payments(Star(spark, root).payments), path)

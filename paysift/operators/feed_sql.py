@@ -124,3 +124,56 @@ SELECT txn_time::DATE AS txn_date, bank_id, mode_id, count(*)::BIGINT AS total,
 FROM merged WHERE upper(trim(status)) IN ('SUCCESS', 'FAILED')
 GROUP BY 1, 2, 3
 """
+
+# Only these three cells are written differently; the repaired text then goes through the same rules as any line.
+REPAIR_QUARANTINED_LINES = f"""
+WITH payment_feed AS (
+    SELECT * REPLACE (
+        replace(amount, ',', '') AS amount,
+        CASE WHEN regexp_full_match(trim(txn_time), '\\d{{4}}/\\d\\d/\\d\\d \\d\\d:\\d\\d:\\d\\d') THEN replace(trim(txn_time), '/', '-')
+             WHEN regexp_full_match(trim(txn_time), '\\d{{4}}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\dZ')
+             THEN replace(rtrim(trim(txn_time), 'Z'), 'T', ' ') ELSE txn_time END AS txn_time,
+        upper(status) AS status),
+        amount AS amount_0, txn_time AS txn_time_0, status AS status_0
+    FROM main.payment_feed
+), {PARSED_CTE},
+changed AS (
+    SELECT DISTINCT batch_id, line_no, list_filter([
+        CASE WHEN amount <> amount_0 THEN 'amount' END, CASE WHEN txn_time <> txn_time_0 THEN 'txn_time' END,
+        CASE WHEN status <> status_0 THEN 'status' END], lambda c: c IS NOT NULL) AS repaired_columns
+    FROM payment_feed
+)
+SELECT {_VALID_COLS}, repaired_columns
+FROM parsed JOIN changed USING (batch_id, line_no) WHERE failed_column IS NULL AND len(repaired_columns) > 0
+"""
+
+# The state at each month's close is resolved from scratch, with only the versions known by then.
+MONTHLY_CLOSE_RESTATEMENT = f"""
+WITH {PARSED_CTE}, versions AS (
+    SELECT txn_id, txn_time, status, amount, ingested_at, 0 AS src, NULL::VARCHAR AS batch_id, NULL::INTEGER AS line_no
+    FROM payments
+    UNION ALL
+    SELECT txn_id, txn_time, status, amount, landed_at, 1, batch_id, line_no FROM parsed WHERE failed_column IS NULL
+),
+months AS (SELECT DISTINCT date_trunc('month', txn_time)::DATE AS month FROM versions),
+states AS (
+    SELECT month, 'closing' AS state, (month + INTERVAL 1 MONTH)::TIMESTAMP AT TIME ZONE 'UTC' AS known_by FROM months
+    UNION ALL SELECT month, 'final', NULL FROM months
+),
+held AS (
+    SELECT s.month, s.state, v.* FROM states s JOIN versions v ON s.known_by IS NULL OR v.ingested_at < s.known_by
+    QUALIFY row_number() OVER (PARTITION BY s.month, s.state, txn_id ORDER BY ingested_at DESC, src DESC,
+                               batch_id DESC NULLS LAST, line_no DESC NULLS LAST) = 1
+),
+f AS (
+    SELECT month, state, count(*) AS total, count(*) FILTER (upper(trim(status)) = 'FAILED') AS failed,
+           coalesce(sum(amount) FILTER (upper(trim(status)) = 'FAILED'), 0)::DECIMAL(22,2) AS lost
+    FROM held WHERE upper(trim(status)) IN ('SUCCESS', 'FAILED') AND date_trunc('month', txn_time) = month GROUP BY ALL
+),
+r AS (SELECT *, ((2 * 10000 * failed + total) // (2 * total)) / 100.0::DOUBLE AS rate FROM f)
+SELECT month, coalesce(c.total, 0) AS closing_total, coalesce(c.failed, 0) AS closing_failed,
+       coalesce(c.lost, 0)::DECIMAL(22,2) AS closing_lost, c.rate AS closing_rate, coalesce(l.total, 0) AS final_total,
+       coalesce(l.failed, 0) AS final_failed, coalesce(l.lost, 0)::DECIMAL(22,2) AS final_lost, l.rate AS final_rate,
+       l.rate - c.rate AS change_pct_pts
+FROM (SELECT * FROM r WHERE state = 'closing') c FULL JOIN (SELECT * FROM r WHERE state = 'final') l USING (month)
+"""

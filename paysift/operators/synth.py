@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from paysift.functions import epoch_seconds_ntz, hour_of_day, standard_normal, uniform, weighted_index
+from paysift.functions import (device_label, epoch_seconds_ntz, hour_of_day, pct, standard_normal, uniform,
+                               weighted_index)
+from paysift.operators.kernel import counts, relabel
 from paysift.operators.risk import RULES, RiskRules, failure_probability, reason_weight_array
 
 # Lookup tables and the key column drawn from each.
@@ -45,6 +47,10 @@ AMOUNT_RANGES = {
 
 INDEX_BUCKETS = 256
 
+# Syllables of invented names, and merchant categories.
+SYLLABLES = ["ba", "di", "ga", "ju", "ka", "lo", "mi", "na", "pu", "ra", "sha", "ti", "va", "ye", "zo"]
+CATEGORIES = ["Groceries", "Travel", "Fashion", "Electronics", "Utilities"]
+
 
 def dense_index(df: DataFrame, key: str, buckets: int = INDEX_BUCKETS) -> DataFrame:
     """Distinct non-NULL ``key`` values numbered 0..N-1 in a distributed way.
@@ -156,10 +162,76 @@ def synthesize_payments(spark: SparkSession, rows: int, lookups: dict[str, DataF
     )
 
 
-def synthesize_star(spark: SparkSession, rows: int, lookups: dict[str, DataFrame],
-                    seed: int = 91, rules: RiskRules = RULES) -> dict[str, DataFrame]:
-    """A synthetic star: the given lookups and payers plus ``rows`` synthetic payments."""
-    star = dict(lookups)
-    star["payments"] = synthesize_payments(spark, rows, lookups, seed, rules)
+def _invented_name(seed: int, key: str, stream: str, syllables: int) -> Column:
+    """A capitalised word of hashed syllables."""
+    parts = F.array(*[F.lit(x) for x in SYLLABLES])
+    return F.initcap(F.concat(*[F.element_at(parts, (F.floor(uniform(seed, key, f"{stream}{i}") * len(SYLLABLES)) + 1)
+                                             .cast("int")) for i in range(syllables)]))
+
+
+def synthesize_payers(spark: SparkSession, payers: int, seed: int = 91) -> DataFrame:
+    """Invented payers with ids 1 to ``payers``, in the users schema."""
+    rows = spark.range(1, payers + 1).withColumnRenamed("id", "user_id")
+    name = F.concat_ws(" ", _invented_name(seed, "user_id", "first", 2), _invented_name(seed, "user_id", "last", 3))
+    signup = F.date_sub(F.lit(SPAN_START), F.floor(uniform(seed, "user_id", "signup") * 1000).cast("int"))
+    return rows.select("user_id", name.alias("name"), _invented_name(seed, "user_id", "city", 2).alias("city"),
+                       signup.alias("signup_date"))
+
+
+def synthesize_merchants(spark: SparkSession, merchants: int = 60, seed: int = 91) -> DataFrame:
+    """Invented merchants with ids 1 to ``merchants``, in the merchants schema."""
+    rows = spark.range(1, merchants + 1).select(F.col("id").cast("int").alias("merchant_id"))
+    category = F.element_at(F.array(*[F.lit(c) for c in CATEGORIES]),
+                            (F.col("merchant_id") % len(CATEGORIES) + 1).cast("int"))
+    return rows.select("merchant_id", F.concat(_invented_name(seed, "merchant_id", "shop", 3), F.lit(" Traders"))
+                       .alias("merchant_name"), category.alias("category"))
+
+
+def renumbered(lookup: DataFrame, key: str) -> DataFrame:
+    """The rows of a lookup with ids dense from 1."""
+    index = dense_index(lookup, key)
+    return lookup.join(index, key).withColumn(key, (F.col("idx") + 1).cast("int")).select(lookup.columns)
+
+
+def synthesize_star(spark: SparkSession, labels: dict[str, DataFrame], payers: int, per_payer: int = 50, seed: int = 91,
+                    rules: RiskRules = RULES) -> dict[str, DataFrame]:
+    """A whole synthetic star with dense ids: invented payers and merchants, lookups with the given labels, and
+    ``per_payer`` payments per payer on average. The same seed gives the same star, however the data is split."""
+    star = {name: renumbered(labels[name], key) for name, key in
+            (("banks", "bank_id"), ("payment_modes", "mode_id"), ("devices", "device_id"), ("failure_reasons", "reason_id"))}
+    star["users"] = synthesize_payers(spark, payers, seed)
+    star["merchants"] = synthesize_merchants(spark, seed=seed)
+    star["payments"] = synthesize_payments(spark, payers * per_payer, star, seed, rules)
     return star
 
+
+def _by_pattern(rows: DataFrame) -> DataFrame:
+    """Every row once for each of the four patterns that the rules plant, with the row's value."""
+    values = {"bank": F.col("bank_name"), "mode": F.col("mode_name"), "device": device_label(),
+              "hour": F.col("hour").cast("string")}
+    pairs = F.array(*[F.struct(F.lit(name).alias("pattern"), value.alias("value")) for name, value in values.items()])
+    return rows.select("*", F.inline(pairs))
+
+
+def expected_rates(star: dict[str, DataFrame], rules: RiskRules = RULES) -> DataFrame:
+    """Failure rate that the rules imply for every ``pattern`` and ``value``, in percent.
+
+    It is the mean over the grid of all banks, modes, devices and hours, whose size depends on the lookups only.
+    """
+    weights = F.array(*[F.lit(w) for w in HOUR_WEIGHTS])
+    grid = star["banks"].crossJoin(star["payment_modes"]).crossJoin(star["devices"]).select(
+        "*", F.posexplode(weights).alias("hour", "weight"))
+    grid = _by_pattern(grid.withColumn("p", failure_probability(rules)))
+    return grid.groupBy("pattern", "value").agg(
+        (100 * F.sum(F.col("p") * F.col("weight")) / F.sum("weight")).alias("expected_rate"))
+
+
+def diagnose_star(star: dict[str, DataFrame], rules: RiskRules = RULES) -> DataFrame:
+    """Observed and expected failure rate by bank, mode, device and hour, the patterns that the rules plant."""
+    cells = counts(star["payments"].withColumn("hour", hour_of_day("txn_time")), ["bank_id", "mode_id", "device_id", "hour"])
+    cells = relabel(cells, [(star["banks"], "bank_id", ["bank_name"]), (star["payment_modes"], "mode_id", ["mode_name"]),
+                            (star["devices"], "device_id", ["device_type", "os_version"])],
+                    ["bank_name", "mode_name", "device_type", "os_version", "hour"])
+    found = _by_pattern(cells).groupBy("pattern", "value").agg(F.sum("total").alias("total"), F.sum("failed").alias("failed"))
+    return found.join(expected_rates(star, rules), ["pattern", "value"]).select(
+        "pattern", "value", "total", "failed", pct("failed", "total").alias("failure_rate"), "expected_rate")

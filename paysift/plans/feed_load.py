@@ -74,10 +74,28 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
+    """Rejected lines that have not been repaired and loaded since."""
     found = _read_batches(spark, f"{target}/quarantine")
     if found is None:  # no line was ever rejected
         return spark.createDataFrame([], "batch_id string, line_no int, failed_column string")
-    return found.select("batch_id", "line_no", "failed_column")
+    found = found.select("batch_id", "line_no", "failed_column")
+    loaded = _read_batches(spark, f"{target}/valid")
+    return found if loaded is None else found.join(loaded, ["batch_id", "line_no"], "left_anti")
+
+
+def repair_quarantined_lines(spark: SparkSession, feed: DataFrame, lookups: Mapping[str, DataFrame],
+                             target: str) -> DataFrame:
+    """Loads quarantined lines that are valid once written properly; returns all that were, with ``repaired_columns``.
+
+    Being in the typed table is what takes a line out of quarantine, so a single write moves it. A rerun, also after a
+    stop half-way, adds only lines that are still quarantined.
+    """
+    keys = ["batch_id", "line_no"]
+    repaired = fd.repaired_lines(feed, lookups)
+    _append_lines(repaired.drop("repaired_columns").join(read_quarantine(spark, target), keys, "left_semi"),
+                  f"{target}/valid")
+    return read_ingested(spark, target).join(repaired.select(*keys, "repaired_columns"), keys).select(
+        *fd.TYPED_COLUMNS, "repaired_columns")
 
 
 def publish_payments(spark: SparkSession, payments: DataFrame, base: str) -> str:

@@ -73,6 +73,14 @@ PAYMENT_FEED = T.StructType(
     + [T.StructField(c, T.StringType()) for c in FEED_CELLS]
 )
 
+# Delivered CSV files, one row per line.
+STAR_FILES = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("text", T.StringType()),
+])
+
 SCHEMAS = {
     "banks": BANKS,
     "payment_modes": PAYMENT_MODES,
@@ -82,6 +90,7 @@ SCHEMAS = {
     "users": USERS,
     "payments": PAYMENTS,
     "payment_feed": PAYMENT_FEED,
+    "star_files": STAR_FILES,
 }
 
 # The six lookups and the fact, in the order a load must respect (lookups first).

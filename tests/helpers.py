@@ -9,14 +9,15 @@ import math
 
 import duckdb
 
-TABLES = ["payments", "payment_feed", "users", "banks", "payment_modes", "devices", "merchants", "failure_reasons"]
+TABLES = ["payments", "payment_feed", "users", "banks", "payment_modes", "devices", "merchants", "failure_reasons",
+          "star_files"]
 
 SQL_MODULES = [
     "paysift.operators.versions_sql", "paysift.operators.diagnostics_sql", "paysift.operators.enrich_sql",
     "paysift.operators.dashboard_sql", "paysift.operators.measures_sql", "paysift.operators.segments_sql",
     "paysift.operators.payers_sql", "paysift.operators.quality_sql", "paysift.operators.feed_sql",
     "paysift.operators.series_sql", "paysift.operators.risk_sql", "paysift.plans.exports_sql",
-    "paysift.streaming.streams_sql",
+    "paysift.streaming.streams_sql", "paysift.operators.pockets_sql", "paysift.plans.star_files_sql",
 ]
 
 

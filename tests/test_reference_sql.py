@@ -11,7 +11,8 @@ REFERENCE = reference_queries()
 # Queries whose job writes tables; they run once, on the small star, in test_writes.
 WRITERS = {"export_payments_csv", "write_month_partitioned_payments", "data_quality_report",
            "incremental_daily_aggregates", "ingest_payment_feed", "upsert_feed_into_payments",
-           "stream_ingest_payments", "stream_failure_windows", "stream_bank_totals", "stream_bank_alerts"}
+           "stream_ingest_payments", "stream_failure_windows", "stream_bank_totals", "stream_bank_alerts",
+           "load_star_from_csv", "repair_quarantined_lines"}
 PURE = sorted(n for n in REFERENCE if hasattr(jobs, n) and n not in WRITERS)
 
 
