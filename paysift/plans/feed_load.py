@@ -17,7 +17,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from paysift.operators import feed as fd
 from paysift.plans.publish import new_version_id, publish, published_version, read_published, version_path
-from paysift.schemas import PAYMENTS
 
 
 # Lines of one batch that go to one file; a larger batch is split.
@@ -99,7 +98,12 @@ def repair_quarantined_lines(spark: SparkSession, feed: DataFrame, lookups: Mapp
 
 
 def publish_payments(spark: SparkSession, payments: DataFrame, base: str) -> str:
-    """Write ``payments`` as a new published version of the merged payments table."""
+    """Write ``payments`` as a new published version of the merged payments table.
+
+    Besides the payment columns the table keeps what orders versions: their source, batch and line.
+    """
+    if "_source" not in payments.columns:
+        payments = fd.payment_versions(payments)
     version = new_version_id()
     payments.write.mode("errorifexists").parquet(version_path(base, version, "payments"))
     publish(spark, base, version, ["payments"])
@@ -110,9 +114,8 @@ def merge_feed_into_payments(spark: SparkSession, base: str, valid: DataFrame) -
     """Merge typed feed rows into the published payments table by txn_id; newest version wins.
 
     The merged table is written as a new version and published only when complete.
-    Re-merging the same rows yields the same table.
+    Merging batches again, also older ones after newer ones, changes nothing.
     """
     if published_version(spark, base) is None:
         raise FileNotFoundError(f"no payments table published under {base}")
-    current = read_published(spark, base, "payments", PAYMENTS)
-    return publish_payments(spark, fd.upsert_feed_into_payments(current, valid), base)
+    return publish_payments(spark, fd.merge_versions(read_published(spark, base, "payments"), valid), base)

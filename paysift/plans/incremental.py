@@ -1,43 +1,35 @@
 """A daily (bank, mode) aggregate kept current as feed batches are merged into payments.
 
-State is two tables in the shared folder. The version log holds, per increment, the
-new current version of every payment that increment changed (increment 0 holds the
-starting payments); a payment's current version is its row from the latest increment.
-The aggregate is rewritten per increment; it is small (dates x banks x modes). Each
-increment of batches:
+Every increment is one published version in the work folder and holds two tables: the payment versions that it made
+current (the first one: all payments), and the aggregate after it, which is small (dates x banks x modes). An increment
+of batches:
 
 1. picks the newest version per txn_id within the increment;
-2. looks up the current version of just those txn_ids in the log (a semi join against
-   the increment's ids);
+2. looks up the current version of just those txn_ids in the versions of earlier increments;
 3. turns every change into a retraction of the old version's contribution and an
    addition of the new one, aggregated by (date, bank, mode);
-4. appends the changed versions to the log and merges the deltas into the aggregate,
-   dropping groups that become empty.
+4. writes the changed versions and the merged aggregate, without groups that became empty, and publishes both together.
 
-Log partitions are overwritten by increment number, so a rerun after a failure rewrites
-the same partition. Re-applying a batch finds no newer versions and changes nothing.
+A run continues from what earlier runs have published in the same folder. Rows that were applied before are no newer
+than the versions held, so repeated batches change nothing, and what a stopped run left unpublished is never read.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.functions import is_settled, normalized_status
-from paysift.operators.feed import latest_feed_versions, version_key
+from paysift.operators.feed import VERSION_ORDER, latest_feed_versions, payment_versions, version_key
 from paysift.operators.kernel import LOST_TYPE
 from paysift.operators.versions import PAYMENT_COLUMNS, latest_per_key
+from paysift.plans.publish import publish, published_versions, version_path
 
-ORDER_FIELDS = ["ingested_at", "_source", "batch_id", "line_no"]
 AGG_KEYS = ["txn_date", "bank_id", "mode_id"]
 
 
-def initial_state(current: DataFrame) -> DataFrame:
-    """Current payments with the version-ordering fields of a payments row."""
-    return current.select(*PAYMENT_COLUMNS, F.lit(0).alias("_source"),
-                          F.lit(None).cast("string").alias("batch_id"), F.lit(None).cast("int").alias("line_no"))
-
-
 def contributions(rows: DataFrame, sign: int = 1) -> DataFrame:
     """Signed (date, bank, mode) counts of settled rows."""
     settled = rows.where(is_settled("status"))
@@ -59,21 +51,16 @@ def _tidy(agg: DataFrame) -> DataFrame:
                       F.col("revenue_lost").cast(LOST_TYPE))
 
 
-def apply_increment(state: DataFrame, agg: DataFrame, valid_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(changed versions, new aggregate) after merging the valid feed rows of one increment.
+def apply_increment(state: DataFrame, agg: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(changed versions, new aggregate) after merging one increment of payment versions, at most one per txn_id.
 
-    ``state`` is either a table of current versions or the version log (with its
-    ``increment`` column); only rows of the txn_ids this increment touches are read,
-    and from the log the latest increment's row wins. Each touched payment yields one
+    ``state`` holds the versions made current so far, of which the newest per payment counts; only those of the
+    txn_ids that this increment touches are read. Each touched payment yields one
     row holding its old and new version; the signed contributions of both come out of
     a single explode and aggregation.
     """
-    incoming = latest_feed_versions(valid_rows)
-    touched = incoming.select("txn_id")
-    old = state.join(touched, "txn_id", "left_semi")
-    if "increment" in old.columns:
-        old = latest_per_key(old, "txn_id", [F.col("increment").desc()]).drop("increment")
-    cols = PAYMENT_COLUMNS + ORDER_FIELDS[1:]
+    old = latest_per_key(state.join(incoming.select("txn_id"), "txn_id", "left_semi"), "txn_id", [version_key().desc()])
+    cols = PAYMENT_COLUMNS + VERSION_ORDER[1:]
     prior = old.select(*[F.col(c).alias(f"old_{c}") for c in cols])
     pair = incoming.select(*cols).join(prior, F.col("txn_id") == F.col("old_txn_id"), "left")
     newer = F.col("old_txn_id").isNull() | (version_key() > version_key("old_"))
@@ -96,40 +83,36 @@ def apply_increment(state: DataFrame, agg: DataFrame, valid_rows: DataFrame) ->
     return changed, _tidy(merged.where(F.col("total") != 0))
 
 
-def _save(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
+def _read(spark: SparkSession, work_dir: str, versions: list[str], table: str) -> DataFrame:
+    return spark.read.parquet(*[version_path(work_dir, version, table) for version in versions])
 
-def _append_increment(df: DataFrame, path: str, increment: int) -> None:
-    df.withColumn("increment", F.lit(increment)).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("increment").parquet(path)
 
-
-def current_versions(spark: SparkSession, log_path: str, schema) -> DataFrame:
-    """The current version of every payment in the log: its row from the latest increment."""
-    log = spark.read.parquet(log_path)
-    return latest_per_key(log, "txn_id", [F.col("increment").desc()]).select(*schema.fieldNames())
+def apply_to_folder(spark: SparkSession, work_dir: str, incoming: DataFrame) -> None:
+    """Merge one increment of payment versions into the tables of ``work_dir``, which may be new."""
+    done = published_versions(spark, work_dir)
+    version = f"{len(done):08d}-{uuid.uuid4().hex[:8]}"
+    if done:
+        changed, agg = apply_increment(_read(spark, work_dir, done, "versions"),
+                                       _read(spark, work_dir, done[-1:], "aggregate"), incoming)
+    else:
+        changed, agg = incoming, None
+    changed.write.parquet(version_path(work_dir, version, "versions"))
+    if agg is None:
+        agg = aggregate_of(_read(spark, work_dir, [version], "versions"))
+    agg.write.parquet(version_path(work_dir, version, "aggregate"))
+    publish(spark, work_dir, version, ["versions", "aggregate"])
 
 
 def maintain_daily_aggregates(spark: SparkSession, current: DataFrame, valid_rows: DataFrame, work_dir: str,
                               increment: str = "month") -> DataFrame:
-    """Fold the valid feed rows into the aggregate one landing period (``day`` or ``month``) at a time.
-
-    The version log and the aggregate are written to ``work_dir`` after every increment;
-    the final aggregate (read back) is returned.
-    """
-    period = F.date_trunc(increment, F.col("landed_at"))
+    """Fold payments and then the valid feed rows, one landing period (``day`` or ``month``) at a time, into the
+    aggregate kept in ``work_dir``; returns it as it is now."""
     # Parse the feed once; every increment then reads its slice of the written rows.
-    valid_rows = _save(spark, valid_rows.withColumn("_period", period), f"{work_dir}/valid")
+    path = f"{work_dir}/valid/{uuid.uuid4().hex}"
+    valid_rows.withColumn("_period", F.date_trunc(increment, F.col("landed_at"))).write.parquet(path)
+    valid_rows = spark.read.parquet(path)
     periods = [r[0] for r in valid_rows.select("_period").distinct().orderBy("_period").collect()]
-    log_path = f"{work_dir}/versions"
-    start = initial_state(current)
-    _append_increment(start, log_path, 0)
-    agg = _save(spark, aggregate_of(spark.read.parquet(log_path).drop("increment")), f"{work_dir}/aggregate/0")
-    for i, p in enumerate(periods, start=1):
-        batch = valid_rows.where(F.col("_period") == F.lit(p)).drop("_period")
-        changed, agg = apply_increment(spark.read.parquet(log_path), agg, batch)
-        _append_increment(changed, log_path, i)
-        agg = _save(spark, agg, f"{work_dir}/aggregate/{i}")
-    return agg
+    apply_to_folder(spark, work_dir, payment_versions(current))
+    for p in periods:
+        apply_to_folder(spark, work_dir, latest_feed_versions(valid_rows.where(F.col("_period") == F.lit(p))))
+    return _read(spark, work_dir, published_versions(spark, work_dir)[-1:], "aggregate")

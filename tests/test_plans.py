@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysift import jobs
+from paysift.operators import feed as fd
 from paysift.operators import versions as vx
 from paysift.plans import exports as ex
+from paysift.plans import feed_load as fl
 from paysift.plans import incremental as inc
 from paysift.plans import load as ld
 from paysift.plans import reports as rp
@@ -64,25 +66,37 @@ def test_csv_round_trip_keeps_quotes_commas_and_spaces(spark, scratch):
     assert back["1"]["ingested_at"] == "2025-03-03 12:00:05.000000"
 
 
-def test_incremental_aggregate_equals_recomputation_and_reruns_change_nothing(spark, scratch):
+def test_incremental_aggregate_survives_reruns_and_stops(spark, scratch, monkeypatch):
     lk = lookups(spark)
     current = frame(spark, "payments", [payment(901, "PENDING"), payment(5, "SUCCESS"), payment(6, "FAILED")])
-    feed = feed_of(spark, [line("b1", 1, status="FAILED", reason_id="1"),
-                           line("b1", 6, txn_id="6", status="SUCCESS", bank_id="2")])
-    from paysift.operators import feed as fd
-    valid = fd.ingest_payment_feed(feed, lk)
-    agg = inc.maintain_daily_aggregates(spark, current, valid, scratch + "/a")
-    merged = fd.upsert_feed_into_payments(current, valid)
-    expected = inc.aggregate_of(inc.initial_state(merged))
-    assert sorted(agg.collect()) == sorted(expected.collect())
-    state = inc.initial_state(current)
-    changed1, agg1 = inc.apply_increment(state, inc.aggregate_of(state), valid)
-    after = state.join(changed1.select("txn_id"), "txn_id", "left_anti").unionByName(changed1)
-    changed2, agg2 = inc.apply_increment(after, agg1, valid)
-    assert changed2.count() == 0
-    assert sorted(agg1.collect()) == sorted(agg2.collect())
-    groups = {(r["bank_id"], r["total"], r["failed"]) for r in agg1.collect()}
-    assert groups == {(1, 2, 1), (2, 1, 0)}
+    b1 = fd.ingest_payment_feed(feed_of(spark, [line("b1", 1, status="FAILED", reason_id="1"),
+                                                line("b1", 6, txn_id="6", status="SUCCESS", bank_id="2")]), lk)
+    b2 = fd.ingest_payment_feed(feed_of(spark, [line("b2", 1, txn_id="6", status="FAILED", reason_id="1")]), lk)
+    expected = sorted(inc.aggregate_of(fd.upsert_feed_into_payments(current, b1)).collect())
+    for _ in range(2):
+        assert sorted(inc.maintain_daily_aggregates(spark, current, b1, scratch).collect()) == expected
+    assert {(r["bank_id"], r["total"], r["failed"]) for r in expected} == {(1, 2, 1), (2, 1, 0)}
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(inc, "publish", stop)
+        inc.maintain_daily_aggregates(spark, current, b2, scratch)
+    both = sorted(inc.aggregate_of(fd.upsert_feed_into_payments(current, b1.union(b2))).collect())
+    # Both batches landed at the same time, so the later batch id has to keep winning.
+    for batch in (b2, b1):
+        assert sorted(inc.maintain_daily_aggregates(spark, current, batch, scratch).collect()) == both
+
+
+def test_merging_an_older_batch_again_changes_nothing(spark, scratch):
+    lk = lookups(spark)
+    fl.publish_payments(spark, frame(spark, "payments", [payment(5)]), scratch)
+    b1, b2 = (fd.ingest_payment_feed(feed_of(spark, [line(b, 1, txn_id="5", amount=a)]), lk) for b, a in (("b1", "1"), ("b2", "2")))
+    for batch in (b1, b2, b1):
+        fl.merge_feed_into_payments(spark, scratch, batch)
+    merged = read_published(spark, scratch, "payments", SCHEMAS["payments"]).collect()
+    assert [float(r["amount"]) for r in merged] == [2.0]
 
 
 def test_relational_export_declares_keys_and_rejects_nonconforming_rows(spark):
