@@ -32,6 +32,7 @@ from paysift.schemas import PAYMENTS, PRIMARY_KEYS
 from paysift.plans import exports as ex
 from paysift.plans import feed_load as fl
 from paysift.plans import incremental as inc
+from paysift.plans import layout as lo
 from paysift.plans import load as ld
 from paysift.plans import reports as rp
 from paysift.plans import star_files as sf
@@ -406,6 +407,11 @@ def stratified_sample_payments(spark: SparkSession, root: str) -> DataFrame:
     return ap.stratified_sample_payments(_settled(Star(spark, root)), 0.01, seed=7)
 
 
+def audit_sample_by_value(spark: SparkSession, root: str) -> DataFrame:
+    """300 failed payments to audit, large amounts more often."""
+    return ap.audit_sample(_settled(Star(spark, root)), k=300, seed=91)
+
+
 # --- risk rules and synthetic payments ---------------------------------------------
 
 def score_failure_risk(spark: SparkSession, root: str) -> DataFrame:
@@ -490,6 +496,13 @@ def write_month_partitioned_payments(spark: SparkSession, root: str) -> DataFram
     return ex.read_month_partitioned(spark, base)
 
 
+def filter_ready_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Store settled payments for filters on time, bank, mode or status; return what each file holds."""
+    base = new_run_dir(spark, "filter_ready")
+    lo.write_filter_ready(spark, _settled(Star(spark, root)), base)
+    return lo.file_ranges(lo.read_filter_ready(spark, base))
+
+
 def export_to_relational_db(spark: SparkSession, root: str) -> DataFrame:
     """Load into an embedded in-memory Derby database that only this process can see."""
     import uuid

@@ -57,3 +57,17 @@ def approx_top_failing_merchants(settled: DataFrame, min_share: float = 0.02) ->
 def stratified_sample_payments(settled: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Each payment kept with probability ``fraction``, decided by (seed, txn_id) alone."""
     return settled.where(uniform(seed, "txn_id", "sample") < F.lit(fraction))
+
+
+def audit_sample(settled: DataFrame, k: int = 300, seed: int = 91) -> DataFrame:
+    """``k`` failed payments (all, if fewer) drawn one after another, each time in proportion to amount.
+
+    Every payment gets an exponential waiting time with its amount as rate, hashed from (seed, txn_id). Taking payments
+    in the order of these times is the same as drawing without replacement. Only ``k`` rows of each task are compared,
+    and the draw doesn't depend on how the data is split.
+    """
+    failed = settled.where((F.col("status") == "FAILED") & (F.col("amount") > 0))
+    wait = -F.log(uniform(seed, "txn_id", "audit")) / F.col("amount").cast("double")
+    drawn = failed.select("txn_id", "bank_id", "amount", wait.alias("wait")).orderBy("wait", "txn_id").limit(k)
+    return drawn.select(F.row_number().over(W.partitionBy().orderBy("wait", "txn_id")).alias("draw_no"),
+                        "txn_id", "bank_id", "amount")

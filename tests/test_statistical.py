@@ -163,3 +163,23 @@ def test_holdout_metrics_are_consistent(spark, view):
     row = ml.predict_failure_holdout(view).first()
     assert row["train_rows"] + row["test_rows"] == view.count()
     assert 0.5 < row["test_auc"] < 1.0 and 0.0 < row["test_log_loss"] < 1.0
+
+
+def test_synthetic_star_shows_the_planted_patterns(spark, small_root):
+    rows = jobs.synthetic_star_diagnosis(spark, small_root).collect()
+    assert {r["pattern"]: 0 for r in rows} == dict.fromkeys(["bank", "mode", "device", "hour"], 0)
+    for r in rows:
+        p = r["expected_rate"] / 100
+        assert abs(r["failed"] - r["total"] * p) <= 5 * math.sqrt(r["total"] * p * (1 - p))
+    worst = max((r for r in rows if r["pattern"] == "bank"), key=lambda r: r["expected_rate"])
+    assert worst["value"] == "Nilgiri Commerce Bank"
+
+
+def test_synthetic_star_depends_on_the_seed_only(spark, small_root):
+    star = Star(spark, small_root)
+    labels = {n: star.table(n) for n in ("banks", "payment_modes", "devices", "failure_reasons")}
+    split = {n: df.repartition(3) for n, df in labels.items()}
+    one, two = (sy.synthesize_star(spark, some, payers=20, per_payer=10) for some in (labels, split))
+    for name in one:
+        assert sorted(one[name].collect(), key=str) == sorted(two[name].collect(), key=str)
+    assert [r["user_id"] for r in one["users"].orderBy("user_id").collect()] == list(range(1, 21))
