@@ -24,7 +24,8 @@ def cut_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
     Near copies of a document, which the next stage drops, count as one, so that they don't lose what they share.
     """
-    cleaned = boilerplate.remove_boilerplate(docs, counted=near_duplicates.one_of_each_group(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    cleaned = boilerplate.remove_boilerplate(docs, counted=near_duplicates.one_of_each_group(docs))
+    cleaned = cleaned.withColumn("n_chars", F.length("text").cast("long"))
     return cleaned.select(docs.columns)
 
 
