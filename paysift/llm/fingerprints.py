@@ -1,14 +1,15 @@
 """Document fingerprints that tell how two versions of a text differ, with DataFrame operations only.
 
 A text is the set of digests of its paragraphs, long ones in pieces. Its fingerprint is an invertible Bloom lookup
-table: every digest is added to one cell in each of several rows, and a cell keeps the number, the XOR and a check of
-what it holds. Subtracting the tables of two texts cancels what they share. Peeling reads the differing digests off
-the cells that hold a single one. Pairs of texts for which some digests stay mixed start again with a larger table.
+table, written as text: every digest is added to one cell in each of several rows, and a cell keeps the number, the XOR
+and a check of what it holds. Subtracting one table from another cancels what both texts share. Peeling reads a digest
+off each cell that holds a single one and takes it out of its other cells, which leaves further cells with a single one.
+Pairs for which cells stay mixed start again with larger tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,11 +19,12 @@ from paysift.llm.tables import settled
 
 #: Characters in a piece of a paragraph, at most.
 PIECE = 128
-#: Rows of a table, and cells in each for every digest of both texts. Empty cells take no space. With these, one pair
-#: in a hundred needs a second, four times larger table.
-ROWS, CELLS, GROWTH = 4, 8, 4
+#: Rows of a table, how much wider each next attempt makes them, and how often one attempt peels a row.
+ROWS, GROWTH, PASSES = 3, 2, 6
 #: Documents of neighbouring ids that are handled together.
 NEIGHBOURS = 2000
+#: Parts with an equal number of documents that ids are first divided into.
+PARTS = 1024
 
 
 def digests(text: Column) -> Column:
@@ -31,52 +33,119 @@ def digests(text: Column) -> Column:
     return F.array_distinct(F.transform(pieces, lambda piece: F.xxhash64(piece)))
 
 
-def fingerprint(some: Column) -> Column:
-    """What each row of a text's table adds up to, as a short string: number of digests, their XOR, and a check."""
-    zero = F.lit(0).cast("long")
-    keys = F.aggregate(some, zero, lambda total, d: total.bitwiseXOR(d))
-    checks = F.aggregate(some, zero, lambda total, d: total.bitwiseXOR(F.xxhash64(d, F.lit(-1))))
-    return F.lower(F.concat_ws("-", F.hex(F.size(some)), F.hex(keys), F.hex(checks)))
+def table_width(digests: Column) -> Column:
+    """Cells in a row of the table for so many digests: twice as many or more, as a power of two, so that wide tables fold
+    to narrow ones."""
+    return F.pow(2.0, F.ceil(F.log2(2 * F.greatest(digests, F.lit(2))))).cast("long")
 
 
-def subtracted_tables(pairs: DataFrame, attempt: int = 0) -> DataFrame:
-    """Cells of the table of ``a`` minus that of ``b`` for each ``id``; cells in which nothing is left are dropped."""
-    width = ((F.size("a") + F.size("b")) * (CELLS * GROWTH ** attempt)).cast("long")
-    signed = pairs.select("id", width.alias("width"), F.inline(F.array(*[
-        F.struct(F.lit(sign).alias("n"), F.col(side).alias("digests")) for sign, side in ((1, "a"), (-1, "b"))])))
-    entries = signed.select("id", "width", "n", F.explode("digests").alias("key"))
-    places = F.posexplode(F.array(*[F.pmod(F.xxhash64("key", F.lit(attempt * ROWS + row)), "width") for row in range(ROWS)]))
-    cells = entries.select("id", "n", "key", F.xxhash64("key", F.lit(-1)).alias("check"), places.alias("row", "cell"))
-    return cells.groupBy("id", "row", "cell").agg(
+def _cell(key: Column, row: int, width: Column) -> Column:
+    return F.xxhash64(key, F.lit(row)).bitwiseAND(width - 1)
+
+
+def fingerprints(texts: DataFrame, names: Sequence[str], growth: int = 0) -> DataFrame:
+    """``id``, and for each of the digest lists ``names`` its table as text.
+
+    A table is as wide as its list needs. With ``growth``, all of an id are that many times as wide as its longest needs.
+    The text starts with the width. A cell follows as row, place and number in decimal, and XOR and check in hex.
+    Cells without digests are left out. Ids for which all lists are empty have no row.
+    """
+    longest = F.greatest(*[F.size(name) for name in names], F.lit(0))
+    listed = texts.select("id", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("side"), F.col(name).alias("digests"),
+                 (table_width(longest) * growth if growth else table_width(F.size(name))).alias("width"))
+        for i, name in enumerate(names)])))
+    entries = listed.select("id", "side", "width", F.explode("digests").alias("key"))
+    places = F.posexplode(F.array(*[_cell(F.col("key"), row, F.col("width")) for row in range(ROWS)])).alias("row", "cell")
+    cells = entries.select("id", "side", "width", "key", places).groupBy("id", "side", "width", "row", "cell").agg(
+        F.count("*").alias("n"), F.bit_xor("key").alias("key"), F.bit_xor(F.hash("key")).alias("check"))
+    written = F.concat_ws(":", "row", "cell", "n", F.hex("key"), F.hex(F.col("check").cast("long").bitwiseAND(0xFFFFFFFF)))
+    empty = F.max("width") if growth else F.lit(4)
+    return cells.groupBy("id").agg(*[
+        F.concat_ws(" ", F.coalesce(F.max(F.when(F.col("side") == i, F.col("width"))), empty).cast("string"),
+                    F.array_sort(F.collect_list(F.when(F.col("side") == i, written)))).alias(name)
+        for i, name in enumerate(names)])
+
+
+def subtracted(pairs: DataFrame) -> DataFrame:
+    """Cells of fingerprint ``a`` minus those of ``b`` for each ``id`` and ``pair``; the wider table is folded to the other."""
+    width = F.least(*[F.substring_index(side, " ", 1).cast("long") for side in ("a", "b")])
+    signed = pairs.select("id", "pair", width.alias("width"), F.inline(F.array(*[
+        F.struct(F.lit(sign).alias("sign"), F.split(side, " ").alias("cells")) for sign, side in ((1, "a"), (-1, "b"))])))
+    cells = signed.select("id", "pair", "width", "sign", F.posexplode("cells").alias("at", "cell")).where("at > 0")
+    part = F.split("cell", ":")
+    check = F.conv(part[4], 16, 10).cast("long")
+    return _added(cells.select(
+        "id", "pair", "width", part[0].cast("int").alias("row"), part[1].cast("long").bitwiseAND(F.col("width") - 1).alias("cell"),
+        F.lit(None).cast("long").alias("digest"), (F.col("sign") * part[2].cast("long")).alias("n"),
+        F.conv(part[3], 16, -10).cast("long").alias("key"), check.alias("check")))
+
+
+def _added(cells: DataFrame) -> DataFrame:
+    """Cells with the same place added up; those in which nothing is left are dropped."""
+    return cells.groupBy("id", "pair", "width", "row", "cell", "digest").agg(
         F.sum("n").alias("n"), F.bit_xor("key").alias("key"), F.bit_xor("check").alias("check")
-    ).where((F.col("n") != 0) | (F.col("key") != 0))
+    ).where((F.col("n") != 0) | (F.col("key") != 0) | (F.col("check") != 0))
+
+
+def peeled(cells: DataFrame) -> DataFrame:
+    """Takes digests out of the cells that hold one alone, row after row; found ones are rows with a ``digest``.
+
+    A digest has one cell in a row, so none is found twice. Cells that stay mixed keep a null ``digest``.
+    """
+    key, none = F.col("key"), F.lit(None).cast("long")
+    check = F.hash("key").cast("long").bitwiseAND(0xFFFFFFFF)
+    for step in range(PASSES):
+        row = step % ROWS
+        alone = (F.col("digest").isNull() & (F.col("row") == row) & (F.abs("n") == 1) & (F.col("check") == check)
+                 & (F.col("cell") == _cell(key, row, F.col("width"))))
 
+        def entry(row: Column, cell: Column, digest: Column, n: Column) -> Column:
+            return F.struct(row.alias("row"), cell.alias("cell"), digest.alias("digest"), n.alias("n"), key.alias("key"),
+                            F.col("check").alias("check"))
 
-def peel(cells: DataFrame) -> DataFrame:
-    """``id`` and ``digests``, all that a table holds; null if some can't be told apart."""
-    single = (F.abs("n") == 1) & (F.xxhash64("key", F.lit(-1)) == F.col("check"))
-    # A digest is read off every cell that it has to itself; the first row's cells tell what there is altogether.
-    read = cells.groupBy("id", F.when(single, F.col("key")).alias("digest")).agg(
-        F.bit_xor(F.when(F.col("row") == 0, F.col("key")).otherwise(0)).alias("held"))
-    return read.groupBy("id").agg(
-        F.collect_list("digest").alias("digests"), F.bit_xor("held").alias("held"), F.bit_xor("digest").alias("read")
-    ).select("id", F.when(F.col("held") == F.col("read"), F.col("digests")).alias("digests"))
+        found = [entry(F.lit(-1), F.lit(-1).cast("long"), key, F.col("n"))]
+        found += [entry(F.lit(r), _cell(key, r, F.col("width")), none, -F.col("n")) for r in range(ROWS) if r != row]
+        same = F.array(entry(F.col("row"), F.col("cell"), F.col("digest"), F.col("n")))
+        cells = _added(cells.select("id", "pair", "width", F.inline(F.when(alone, F.array(*found)).otherwise(same))))
+    return cells
 
 
-def differing(pairs: DataFrame, keep: Callable[[Column], Column] = F.col) -> DataFrame:
-    """``id`` and ``digests`` that only one of the digest lists ``a`` and ``b`` has, for pairs that differ.
+def differing(pairs: DataFrame) -> DataFrame:
+    """``digests`` that only one of the fingerprints ``a`` and ``b`` holds, for each ``id`` and ``pair`` that differ.
 
-    ``keep`` turns the list into what is stored of it.
+    Null if some can't be told apart; larger tables of the same texts can help.
     """
-    found, left = None, pairs.repartition("id")
+    return peeled(subtracted(pairs)).groupBy("id", "pair").agg(
+        F.collect_list("digest").alias("digests"), F.count("*").alias("n")
+    ).select("id", "pair", F.when(F.size("digests") == F.col("n"), F.col("digests")).alias("digests"))
+
+
+def held(fingerprint: Column) -> Column:
+    """Number of digests that a fingerprint holds: those in its first row."""
+    first = F.filter(F.split(fingerprint, " "), lambda cell: cell.startswith("0:"))
+    return F.aggregate(first, F.lit(0).cast("long"), lambda n, cell: n + F.split(cell, ":")[2].cast("long"))
+
+
+def differences(texts: DataFrame, own: str, others: Sequence[str]) -> DataFrame:
+    """``id``, ``pair`` (a place in ``others``) and ``apart``, how many digests only one of both lists has, where they differ."""
+    # Few bytes of digests make much work, so their partitions are not merged by size.
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found, left = None, texts.repartition(parts, "id")
     for attempt in count():
-        peeled = settled(peel(subtracted_tables(left, attempt)).select("id", keep("digests").alias("digests")))
-        done = peeled.where(F.col("digests").isNotNull())
+        tables = fingerprints(left, [own, *others], GROWTH ** attempt if attempt else 0)
+        pairs = tables.select("id", F.posexplode(F.array(*others)).alias("pair", "b"), F.col(own).alias("a"))
+        if attempt:
+            pairs = pairs.join(stuck, ["id", "pair"], "left_semi")
+        # Behind a shuffle of these small rows, writing them doesn't repeat the peeling.
+        sizes = settled(differing(pairs).select(
+            "id", "pair", F.when(F.col("digests").isNotNull(), F.size("digests")).alias("apart")).repartition("id"))
+        done = sizes.where(F.col("apart").isNotNull())
         found = done if found is None else found.union(done)
-        stuck = peeled.where(F.col("digests").isNull()).select("id")
+        stuck = sizes.where(F.col("apart").isNull()).select("id", "pair")
         if stuck.isEmpty():
             return found
-        left = pairs.join(stuck, "id")
+        left = texts.join(stuck.select("id").distinct(), "id", "left_semi").repartition(parts, "id")
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
@@ -87,15 +156,16 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     """
     key = F.coalesce("doc_id", F.lit(-(1 << 62)))
     rows = docs.select("doc_id", key.alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    marks = [i / 32 for i in range(33)]
-    count, at = rows.agg(F.count("*"), F.percentile_approx("key", marks, 10_000)).first()
+    marks = [i / PARTS for i in range(PARTS + 1)]
+    count, at = rows.agg(F.count("*"), F.percentile_approx("key", marks, 100_000)).first()
     at = sorted(set(at or [0]))
     # Between two marks lies an equal share of all documents; evenly spaced borders divide it further.
     finer = -(-count // (NEIGHBOURS * max(1, len(at) - 1)))
-    area = F.lit(0).cast("long")
-    for i, (low, high) in enumerate(zip(at, at[1:])):
-        inside = ((F.col("key") - low) / (high - low) * finer).cast("long")
-        area = F.when(F.col("key") >= low, i * finer + F.least(inside, F.lit(finer - 1))).otherwise(area)
+    borders = F.lit(at)
+    part = F.greatest(F.lit(1), F.least(F.lit(len(at) - 1), F.size(F.filter(borders, lambda low: low <= F.col("key")))))
+    low, high = F.element_at(borders, part), F.try_element_at(borders, part + 1)
+    inside = F.coalesce(((F.col("key") - low) / (high - low) * finer).cast("long"), F.lit(0))
+    area = part * finer + F.greatest(F.lit(0), F.least(inside, F.lit(finer - 1)))
     rows = rows.withColumn("area", area)
     # Of several rows with the same id, the one that comes first by its text's hash is the next document.
     firsts = settled(rows.groupBy("area").agg(
@@ -116,7 +186,8 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
 
     The edited text has its last quarter of characters replaced by as many from the start of the next document (or by
     all of it). Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``,
-    ``near_edited`` (likeness of both) and ``near_next`` (likeness to the next document's) for every row.
+    ``near_edited`` (likeness of both) and ``near_next`` (likeness to the next document's) for every row. Null texts
+    are empty; the fingerprints of two empty texts are alike. Of rows with the same id, the order follows their texts' hashes.
     """
     size = F.length("text")
     cut = F.floor(size / 4).cast("int")
@@ -125,23 +196,18 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
         "doc_id", size.cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
         digests(F.col("text")).alias("own"), digests(edited).alias("edited"), digests(F.col("next_text")).alias("next")))
     # The rows are settled, so these numbers stay the same wherever they are computed.
-    rows = rows.withColumn("id", 2 * F.monotonically_increasing_id())
-    pairs = rows.select(F.inline(F.array(*[
-        F.struct((F.col("id") + i).alias("id"), F.col("own").alias("a"), F.col(other).alias("b"))
-        for i, other in enumerate(("edited", "next"))])))
-
-    def size_of(found: str) -> Column:
-        return F.when(F.col(found).isNotNull(), F.size(found))
-
-    sizes = differing(pairs, size_of).withColumnRenamed("digests", "differing")
-    by_row = sizes.groupBy((F.col("id") - F.col("id") % 2).alias("id")).agg(*[
-        F.sum(F.when(F.col("id") % 2 == i, F.col("differing"))).alias(f"from_{other}")
-        for i, other in enumerate(("edited", "next"))])
+    rows = rows.withColumn("id", F.monotonically_increasing_id())
+    apart = differences(rows, "own", ["edited", "next"]).groupBy("id").agg(*[
+        F.sum(F.when(F.col("pair") == i, F.col("apart"))).alias(f"from_{other}") for i, other in enumerate(("edited", "next"))])
+    tables = fingerprints(rows, ["own", "edited"]).withColumnsRenamed({"own": "fingerprint", "edited": "edited_fingerprint"})
 
     def likeness(other: str) -> Column:
-        both, apart = F.size("own") + F.size(other), F.coalesce(f"from_{other}", F.lit(0))
-        return F.when(both == 0, 1.0).otherwise((both - apart) / (both + apart)).alias(f"near_{other}")
+        both, differ = F.size("own") + F.size(other), F.coalesce(f"from_{other}", F.lit(0))
+        return F.when(both == 0, 1.0).otherwise((both - differ) / (both + differ)).alias(f"near_{other}")
+
+    def written(name: str) -> Column:
+        return F.coalesce(name, F.lit("4")).alias(name)
 
-    return rows.join(by_row, "id", "left").select(
-        "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"),
-        fingerprint(F.col("edited")).alias("edited_fingerprint"), likeness("edited"), likeness("next"))
+    return rows.join(apart, "id", "left").join(tables, "id", "left").select(
+        "doc_id", "n_chars", "edited_sha256", written("fingerprint"), written("edited_fingerprint"),
+        likeness("edited"), likeness("next"))
