@@ -25,19 +25,19 @@ FOLDS, HELD_OUT, UNDETERMINED = 4, 2, "und"
 PER_LANGUAGE = 400
 #: Rows of the hashed feature table; the last one belongs to absent features and stays 0.
 FEATURES = 1 << 16
-#: Letters of a word that its features see, from either end.
+#: Letters that the features of one word see; longer words are read as several.
 SEEN = 14
 #: Words in one chain. Longer texts are read as several chains, which changes the outcome at their joints only.
 CHAIN = 64
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = re.compile(r"[^\W\d_]{1,%d}" % SEEN)
 
 
 def word_features(words: list[str]) -> np.ndarray:
     """Numbers of each word's features, a row per word: its trigrams with both ends marked (the first and last are
     its affixes), longer affixes, and the word itself as an entry of the lexicon."""
     count = len(words)
-    marked = [f"^{w}$" if len(w) <= SEEN else f"^{w[:SEEN - 5]}{w[-5:]}$" for w in words]
+    marked = [f"^{w}$" for w in words]
     width = SEEN + 2
     c = np.frombuffer(np.array(marked, f"<U{width}").tobytes(), "<u4").reshape(count, width).astype(np.uint64)
     size = np.array([len(m) for m in marked])
