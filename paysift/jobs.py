@@ -18,6 +18,7 @@ from paysift.operators import feed as fd
 from paysift.operators import approx as ap
 from paysift.operators import measures as ms
 from paysift.operators import model as ml
+from paysift.operators import outages as ou
 from paysift.operators import payers as py
 from paysift.operators import pockets as pk
 from paysift.operators import quality as qc
@@ -29,12 +30,14 @@ from paysift.operators import segments as sg
 from paysift.operators import versions as vx
 from paysift.plans.publish import read_published
 from paysift.schemas import PAYMENTS, PRIMARY_KEYS
+from paysift.plans import daily_runs as dr
 from paysift.plans import exports as ex
 from paysift.plans import feed_load as fl
 from paysift.plans import incremental as inc
 from paysift.plans import layout as lo
 from paysift.plans import load as ld
 from paysift.plans import reports as rp
+from paysift.plans import selections as sl
 from paysift.plans import star_files as sf
 from paysift.sources import Star
 from paysift.streaming import aggregates as sa
@@ -51,6 +54,13 @@ def _enriched(star: Star) -> DataFrame:
                                 star.failure_reasons)
 
 
+def _stored_settled(star: Star) -> DataFrame:
+    """Settled payments written once, for work that reads them several times."""
+    path = new_run_dir(star.spark, "settled")
+    _settled(star).write.parquet(path)
+    return star.spark.read.parquet(path)
+
+
 # Selection used by the filtered-view job: two banks and two modes.
 SAMPLE_BANKS = ["Nilgiri Commerce Bank", "Aravali Union Bank"]
 SAMPLE_MODES = ["UPI", "Net Banking"]
@@ -378,6 +388,18 @@ def rate_change_drivers(spark: SparkSession, root: str) -> DataFrame:
     return pk.rate_change_drivers(_enriched(Star(spark, root)))
 
 
+def bank_worst_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Each bank's worst outage of every month."""
+    star = Star(spark, root)
+    return ou.worst_outages(_stored_settled(star), star.banks)
+
+
+def payer_return_after_failure(spark: SparkSession, root: str) -> DataFrame:
+    """How long payers stay away after failed and after successful payments."""
+    star = Star(spark, root)
+    return py.payer_return(_stored_settled(star), star.banks)
+
+
 # --- series -------------------------------------------------------------------
 
 def daily_failure_series(spark: SparkSession, root: str) -> DataFrame:
@@ -538,6 +560,19 @@ def incremental_daily_aggregates(spark: SparkSession, root: str) -> DataFrame:
                                          new_run_dir(spark, "daily_aggregates"))
 
 
+def selection_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Store the summary layer of the dashboard and answer all its selections."""
+    target = new_run_dir(spark, "selection_summaries")
+    sl.refresh_summaries(spark, _enriched(Star(spark, root)), target)
+    return sl.selection_kpis(sl.read_summaries(spark, target))
+
+
+def daily_load_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Load all arrivals into a new folder and return the figures after every day's run."""
+    star = Star(spark, root)
+    return dr.load_daily_runs(spark, star.payments, star.payment_feed, _lookups(star), new_run_dir(spark, "daily_runs"))
+
+
 # --- streaming (run over what the source holds, then read the kept state) ----------
 
 def stream_ingest_payments(spark: SparkSession, root: str) -> DataFrame:

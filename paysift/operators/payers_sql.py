@@ -56,3 +56,21 @@ SELECT b.bank_name, count(*)::BIGINT AS failed_txns, count(*) FILTER (WHERE rec)
 FROM f JOIN r ON f.txn_id = r.txn_id JOIN banks b ON f.bank_id = b.bank_id
 GROUP BY b.bank_name
 """
+
+PAYER_RETURN_AFTER_FAILURE = f"""
+WITH {SETTLED_CTE},
+p AS (
+    SELECT bank_id, status, txn_time, lead(txn_time) OVER (PARTITION BY user_id ORDER BY txn_time, txn_id) AS next_time,
+           max(txn_time) OVER () AS last_time
+    FROM settled_payments WHERE user_id IS NOT NULL
+),
+d AS (
+    SELECT bank_name, status, day::INTEGER AS day, count(*) AS at_risk,
+           count(*) FILTER (next_time <= txn_time + to_days(day::INTEGER)) AS returned
+    FROM p JOIN banks USING (bank_id), range(1, 31) days(day)
+    WHERE txn_time + to_days(day::INTEGER) <= last_time
+      AND (next_time IS NULL OR day = 1 OR next_time > txn_time + to_days(day::INTEGER - 1))
+    GROUP BY ALL
+)
+SELECT *, 100 * product(1 - returned / at_risk) OVER (PARTITION BY bank_name, status ORDER BY day) AS away_pct FROM d
+"""

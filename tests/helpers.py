@@ -18,6 +18,7 @@ SQL_MODULES = [
     "paysift.operators.payers_sql", "paysift.operators.quality_sql", "paysift.operators.feed_sql",
     "paysift.operators.series_sql", "paysift.operators.risk_sql", "paysift.plans.exports_sql",
     "paysift.streaming.streams_sql", "paysift.operators.pockets_sql", "paysift.plans.star_files_sql",
+    "paysift.operators.outages_sql", "paysift.plans.selections_sql", "paysift.plans.daily_runs_sql",
 ]
 
 
