@@ -125,6 +125,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item, with all their columns; repeated rows stay."""
-    leaks = find_leaks(docs, benchmark).select(F.col("doc_id").alias("leak_id"), F.col("row_hash").alias("leak_hash"))
-    same = docs["doc_id"].eqNullSafe(F.col("leak_id")) & (F.xxhash64(docs["text"]) == F.col("leak_hash"))
-    return docs.join(leaks, same, "left_anti")
+    leaks = find_leaks(docs, benchmark).select("doc_id", "row_hash").alias("leaks")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("leaks.doc_id")) & (F.xxhash64("docs.text") == F.col("leaks.row_hash"))
+    return docs.alias("docs").join(leaks, same, "left_anti")

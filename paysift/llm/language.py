@@ -27,7 +27,7 @@ PER_LANGUAGE = 400
 FEATURES = 1 << 16
 #: Letters that the features of one word see; longer words are read as several.
 SEEN = 14
-#: Words in one chain. Longer texts are read as several chains, which changes the outcome at their joints only.
+#: Words that are worked on at once. Longer texts are cut, and what each part says is carried over to the others.
 CHAIN = 64
 
 WORD = re.compile(r"[^\W\d_]{1,%d}" % SEEN)
@@ -58,22 +58,53 @@ def word_features(words: list[str]) -> np.ndarray:
     return np.column_stack([trigrams, prefix, suffix, whole])
 
 
-def marginals(scores: np.ndarray, inside: np.ndarray, switch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def carried(scores: np.ndarray, inside: np.ndarray, switch: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the parts before and after each part of a text say about its first and its last word.
+
+    ``part`` numbers the parts of each text, which follow each other, from 0. A part works like one matrix that leads from
+    the word before it to its last word, so texts of any length need few steps.
+    """
+    own, move = np.exp(scores - scores.max(2, keepdims=True)), np.exp(switch)
+    through = move * own[:, 0, None]
+    for t in range(1, scores.shape[1]):
+        step = through @ move * own[:, t, None]
+        through = np.where(inside[:, t, None, None], step / step.sum((1, 2), keepdims=True), through)
+    before, after = np.ones_like(own[:, 0]), np.ones_like(own[:, 0])
+    state = own[:, 0].copy()
+    for t in range(1, scores.shape[1]):
+        step = state @ move * own[:, t]
+        state = np.where(inside[:, t, None], step / step.sum(1, keepdims=True), state)
+    by_part = np.argsort(part, kind="stable")
+    steps = np.split(by_part, np.cumsum(np.bincount(part))[:-1])
+    for now in steps[1:]:
+        before[now] = state[now - 1] @ move
+        reached = (state[now - 1, None] @ through[now])[:, 0]
+        state[now] = reached / reached.sum(1, keepdims=True)
+    for now in reversed(steps[1:]):
+        seen = (through[now] @ after[now, :, None])[:, :, 0]
+        after[now - 1] = seen / seen.sum(1, keepdims=True)
+    return before, after
+
+
+def marginals(scores: np.ndarray, inside: np.ndarray, switch: np.ndarray, before: np.ndarray | float = 1.0,
+              after: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over chains of equal length.
 
     ``scores`` (chain, word, language) are the words' own, ``inside`` marks words that exist and ``switch`` scores
-    transitions. Returns each word's probabilities, and the expected number of each transition over all chains.
+    transitions; ``before`` and ``after`` hold what is known from outside the chain. Returns each word's probabilities,
+    and the expected number of each transition over all chains.
     """
     own = np.exp(scores - scores.max(2, keepdims=True))
     own[~inside] = 1
     move, length = np.exp(switch), scores.shape[1]
     ahead, back = np.empty_like(own), np.empty_like(own)
-    ahead[:, 0] = own[:, 0] / own[:, 0].sum(1, keepdims=True)
+    ahead[:, 0] = own[:, 0] * before
+    ahead[:, 0] /= ahead[:, 0].sum(1, keepdims=True)
     for t in range(1, length):
         step = ahead[:, t - 1] @ move * own[:, t]
         step = np.where(inside[:, t, None], step, ahead[:, t - 1])
         ahead[:, t] = step / step.sum(1, keepdims=True)
-    back[:, -1] = 1
+    back[:, -1] = after
     expected = np.zeros_like(move)
     for t in range(length - 1, 0, -1):
         later = own[:, t] * back[:, t]
@@ -172,7 +203,9 @@ class Labeller(dict):
             scores = np.zeros((len(starts), CHAIN, kinds), np.float32)
             inside = np.zeros((len(starts), CHAIN), bool)
             scores[chain, at], inside[chain, at] = self._scores[rows], True
-            chance = marginals(scores, inside, self._model.switch.astype(np.float32))[0][chain, at]
+            switch = self._model.switch.astype(np.float32)
+            outside = carried(scores, inside, switch, place[starts] // CHAIN)
+            chance = marginals(scores, inside, switch, *outside)[0][chain, at]
             for k in range(kinds):
                 letters[:, k] = np.bincount(text, chance[:, k] * length, len(values))
         total = letters.sum(1)

@@ -284,7 +284,18 @@ def _regrouped(rows: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The first document of every group, with all its columns, and rows without ``doc_id``."""
-    groups = settled(group_near_duplicates(docs))
-    extra = groups.where("doc_id <> group_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Exactly one row of every group of near-duplicates, with all its columns.
+
+    Rows are told apart by id and text together. So a text of its own stays, though its id may also stand at a copy, and
+    of repeated rows and of copies without ``doc_id`` one stays.
+    """
+    row = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+    groups = settled(group_near_duplicates(docs.select(row.alias("doc_id"), "text")))
+    extra = groups.where("doc_id <> group_id").select(F.col("doc_id").alias("_row")).distinct()
+    kept = docs.withColumn("_row", row).join(extra, "_row", "left_anti")
+    repeated = settled(groups.where("doc_id = group_id").groupBy(F.col("doc_id").alias("_row")).count().where("count > 1"))
+    if not repeated.isEmpty():
+        # Only texts of repeated rows are shuffled.
+        one = kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+        kept = kept.join(repeated, "_row", "left_anti").unionByName(one)
+    return kept.select([f"`{name}`" for name in docs.columns])
