@@ -30,7 +30,7 @@ def cut_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the first document of each group of near-duplicates."""
+    """Keeps one document of each group of near-duplicates."""
     return near_duplicates.one_of_each_group(docs)
 
 
