@@ -7,6 +7,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,11 +34,18 @@ def standard_normal(seed: int, key: Column | str, stream: str) -> Column:
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
 
 
-def weighted_index(u: Column, weights: Column) -> Column:
+def weighted_index(u: Column, weights: Column | Sequence[float]) -> Column:
     """1-based index i with probability weights[i] / sum(weights), given u in (0, 1).
 
-    The pick is the first i whose cumulative weight exceeds u * total.
+    The pick is the first i whose cumulative weight exceeds u * total. Weights that are the same for all rows are best
+    given as numbers: their sums are then computed once, not per row.
     """
+    if not isinstance(weights, Column):
+        sums = list(accumulate(weights, initial=0.0))[1:]
+        target, pick = u * F.lit(sums[-1]), F
+        for i, upto in enumerate(sums, 1):
+            pick = pick.when(F.lit(upto) > target, i)
+        return pick.otherwise(len(sums)).cast("int")
     total = F.aggregate(weights, F.lit(0.0), lambda acc, w: acc + w)
     target = u * total
     cumulative = F.transform(

@@ -91,7 +91,7 @@ def event_time(seed: int, key: str, start: dt.date = SPAN_START, days: int = SPA
                peak: float = PEAK_SHARE):
     """A time with a triangular day (mode at ``peak`` of the span), weighted hour, uniform minute and second."""
     day = F.floor(_triangular(uniform(seed, key, "day"), 0.0, float(days), peak * days)).cast("int")
-    hour = weighted_index(uniform(seed, key, "hour"), F.array(*[F.lit(w) for w in HOUR_WEIGHTS])) - 1
+    hour = weighted_index(uniform(seed, key, "hour"), HOUR_WEIGHTS) - 1
     minute = F.floor(uniform(seed, key, "minute") * 60).cast("int")
     second = F.floor(uniform(seed, key, "second") * 60).cast("int")
     midnight = F.date_add(F.lit(start), day).cast("timestamp_ntz")

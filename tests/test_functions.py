@@ -30,6 +30,15 @@ def test_weighted_index_edges(spark):
     assert got == [1, 3, 3]
 
 
+def test_weighted_index_takes_numbers_and_columns_alike(spark):
+    numbers = [0.3, 0.0, 0.8, 1.4, 1.6]
+    df = spark.range(2000).withColumn("u", uniform(5, "id", "pick"))
+    picks = df.select(weighted_index(F.col("u"), numbers).alias("a"),
+                      weighted_index(F.col("u"), F.array(*[F.lit(w) for w in numbers])).alias("b"))
+    assert picks.where("a <> b").count() == 0
+    assert {r["a"] for r in picks.select("a").distinct().collect()} == {1, 3, 4, 5}
+
+
 def test_epoch_seconds_of_wall_clock_time(spark):
     df = spark.sql("SELECT TIMESTAMP_NTZ'2025-01-01 00:00:01' AS t")
     assert df.select(epoch_seconds_ntz("t").alias("s")).first()["s"] == 1735689601
