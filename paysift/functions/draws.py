@@ -47,9 +47,12 @@ def weighted_index(u: Column, weights: Column | Sequence[float]) -> Column:
             pick = pick.when(F.lit(upto) > target, i)
         return pick.otherwise(len(sums)).cast("int")
     total = F.aggregate(weights, F.lit(0.0), lambda acc, w: acc + w)
-    target = u * total
-    cumulative = F.transform(
-        weights, lambda w, i: F.aggregate(F.slice(weights, 1, i + 1), F.lit(0.0), lambda a, x: a + x)
-    )
-    hits = F.filter(F.transform(cumulative, lambda c, i: F.when(c > target, i + 1)), lambda x: x.isNotNull())
-    return F.coalesce(F.element_at(hits, 1), F.size(weights)).cast("int")
+    start = F.struct((u * total).alias("target"), F.lit(0.0).alias("sum"), F.lit(0).alias("at"),
+                     F.lit(None).cast("int").alias("pick"))
+
+    def step(acc: Column, w: Column) -> Column:
+        upto, at = acc["sum"] + w, acc["at"] + 1
+        return F.struct(acc["target"].alias("target"), upto.alias("sum"), at.alias("at"),
+                        F.coalesce(acc["pick"], F.when(upto > acc["target"], at)).alias("pick"))
+
+    return F.coalesce(F.aggregate(weights, start, step, lambda acc: acc["pick"]), F.size(weights)).cast("int")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
@@ -50,3 +51,11 @@ def test_rupee_labels_are_rounded_once(spark):
              "₹1234567890123.46 Cr"}
     df = spark.createDataFrame([(Decimal(v),) for v in cases], "v decimal(22,2)")
     assert [r["label"] for r in df.select(inr_label("v").alias("label")).collect()] == list(cases.values())
+
+
+def test_weighted_index_adds_up_each_rows_weights_once(spark):
+    many = spark.range(4).select(F.transform(F.sequence(F.lit(1), F.lit(20_000)), lambda i: i.cast("double")).alias("w"))
+    began = time.monotonic()
+    got = [r["i"] for r in many.select(weighted_index(F.lit(0.25), F.col("w")).alias("i")).collect()]
+    assert got == [10_000] * 4
+    assert time.monotonic() - began < 20
