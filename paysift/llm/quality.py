@@ -8,7 +8,8 @@ labelled documents as their labels do.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from operator import eq
 
 import numpy as np
@@ -16,13 +17,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysift.llm.labelled import labelled_sample
-from paysift.llm.tables import fold, texts
+from paysift.llm.tables import find_package, fold, settled, texts
 
 #: The labels' fold that is kept for judging the model.
 FOLDS, HELD_OUT = 5, 0
-#: Labelled documents of each kind that the model is fitted on, at most, and preference pairs drawn from them.
-PER_LABEL, PAIRS = 3000, 40_000
+#: Documents of the rarer kind in a block of documents that are compared with each other, on average.
+RARER_IN_BLOCK = 16
 #: Score at the threshold.
 ACCEPTED = 0.3
 
@@ -69,48 +69,83 @@ class PairwiseRanking:
         return 1 / (1 + np.exp(-np.clip(margin, -40, 40)))
 
 
-def fit_ranking(x: np.ndarray, better: np.ndarray, share_worse: float, seed: int = 1) -> PairwiseRanking:
-    """Fits strengths by Newton's method on the logistic loss of measure differences between better and worse.
+def _newton_sums(blocks: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Slope and curve of the logistic loss at ``weights`` over all pairs in all blocks, and the number of pairs."""
+    width = len(weights)
 
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        slope, curve, pairs = np.zeros(width), np.zeros((width, width)), 0
+        for batch in batches:
+            for won, lost in zip(batch["better"], batch["worse"]):
+                if len(won) and len(lost):
+                    difference = (np.stack(won)[:, None] - np.stack(lost)[None]).reshape(-1, width)
+                    wins = 1 / (1 + np.exp(-np.clip(difference @ weights, -40, 40)))
+                    slope += difference.T @ (1 - wins)
+                    curve += (difference * (wins * (1 - wins))[:, None]).T @ difference
+                    pairs += len(difference)
+        yield pd.DataFrame({"sums": [np.concatenate([slope, curve.ravel(), [pairs]])]})
+
+    parts = blocks.mapInPandas(sums, "sums array<double>")
+    at = parts.select(F.posexplode("sums").alias("at", "value")).groupBy("at").agg(F.sum("value").alias("value"))
+    total = np.array([r["value"] for r in at.orderBy("at").collect()])
+    return total[:width], total[width:-1].reshape(width, width), total[-1]
+
+
+def fit_ranking(rows: DataFrame) -> PairwiseRanking:
+    """Fits strengths to all ``rows`` (``doc_id``, ``better``, measures ``x``) by Newton's method on the logistic loss.
+
+    Documents are dealt into small blocks by a hash of their id, and in its block each is compared with all of the other
+    kind. So every document counts, while the number of pairs grows only with that of documents.
     With only one kind of document there is nothing to prefer: all strengths are equal and all documents pass.
     """
-    if not better.any() or better.all():
-        width = x.shape[1]
+    width = len(measures(""))
+    found = rows.agg(F.count("*"), F.count_if("better"), *[f(F.col("x")[i]) for f in (F.avg, F.stddev_pop) for i in range(width)])
+    n, good, *moments = found.first()
+    if good in (0, n):
         return PairwiseRanking(np.zeros(width), np.ones(width), np.zeros(width), -1.0)
-    mean, spread = x.mean(0), x.std(0) + 1e-9
-    z, random = (x - mean) / spread, np.random.default_rng(seed)
-    won, lost = (random.choice(np.flatnonzero(kind), PAIRS) for kind in (better, ~better))
-    difference, weights = z[won] - z[lost], np.zeros(x.shape[1])
-    penalty = 1e-3 * len(difference) * np.eye(x.shape[1])
+    mean, spread = np.array(moments[:width]), np.array(moments[width:]) + 1e-9
+    standard = F.array(*[(F.col("x")[i] - float(mean[i])) / float(spread[i]) for i in range(width)])
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, min(good, n - good) // RARER_IN_BLOCK)))
+    blocks = settled(rows.select("better", standard.alias("z"), block.alias("block")).groupBy("block").agg(
+        *[F.array_sort(F.collect_list(F.when(kind, F.col("z")))).alias(name)
+          for name, kind in (("better", F.col("better")), ("worse", ~F.col("better")))]))
+    weights = np.zeros(width)
     for _ in range(25):
-        wins = 1 / (1 + np.exp(-np.clip(difference @ weights, -40, 40)))
-        slope = difference.T @ (1 - wins) - penalty @ weights
-        curve = (difference * (wins * (1 - wins))[:, None]).T @ difference + penalty
-        step = np.linalg.solve(curve, slope)
+        slope, curve, pairs = _newton_sums(blocks, weights)
+        penalty = 1e-3 * max(1.0, pairs) * np.eye(width)
+        step = np.linalg.solve(curve + penalty, slope - penalty @ weights)
         weights += step
-        if np.abs(step).max() < 1e-8:
+        if np.abs(step).max() < 1e-6:
             break
-    strength = z @ weights
-    order = np.argsort(strength)
-    # Both kinds count with their share among all labelled documents, not with that in the sample.
-    weight = np.where(better, (1 - share_worse) / better.sum(), share_worse / (~better).sum())[order]
-    at = int(np.searchsorted(np.cumsum(weight), share_worse * (1 - 1e-9)))
-    return PairwiseRanking(mean, spread, weights, float(strength[order[at:at + 2]].mean()))
+    model = PairwiseRanking(mean, spread, weights, 0.0)
+
+    @F.pandas_udf("double")
+    def strength(x: pd.Series) -> pd.Series:
+        return pd.Series(model.strength(np.stack(x)) if len(x) else [], dtype=float)
+
+    # Between the strengths of the last document to reject and the first to accept.
+    shares = [(n - good - 0.5) / n, (n - good + 0.5) / n]
+    border = rows.select(strength("x").alias("s")).agg(F.percentile_approx("s", shares, 100_000)).first()[0]
+    return replace(model, threshold=float(np.mean(border)))
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame) -> PairwiseRanking:
-    """Fits the ranking on labelled documents outside the held-out fold; ``labels`` has ``doc_id`` and ``quality``."""
-    sample = labelled_sample(docs, labels, "quality", FOLDS, HELD_OUT, PER_LABEL)
+    """Fits the ranking on all labelled documents outside the held-out fold; ``labels`` has ``doc_id`` and ``quality``.
+
+    Null ids, labels and texts are left out. If a document has several labels, the highest counts.
+    """
+    find_package(docs.sparkSession)
 
     @F.pandas_udf("array<double>")
     def measure(text: pd.Series) -> pd.Series:
         return pd.Series(list(measured(text)))
 
-    rows = sample.select("label", measure("text").alias("x")).toPandas()
-    known = labels.where(fold(F.col("doc_id"), FOLDS) != HELD_OUT)
-    share = known.agg(F.avg((F.col("quality") < 1).cast("int"))).first()[0]
-    x = np.array(rows["x"].tolist(), np.float64).reshape(len(rows), len(measures("")))
-    return fit_ranking(x, rows["label"].to_numpy() >= 1, share or 0.0)
+    known = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
+             .where(fold(F.col("doc_id"), FOLDS) != HELD_OUT)
+             .groupBy("doc_id").agg((F.max("quality") >= 1).alias("better")))
+    # Texts are measured where they are read; only the measures are joined.
+    taught = docs.where(F.col("text").isNotNull() & (fold(F.col("doc_id"), FOLDS) != HELD_OUT))
+    return fit_ranking(settled(taught.select("doc_id", measure("text").alias("x")).join(known, "doc_id")))
 
 
 def quality_score(model: PairwiseRanking, text: Column) -> Column:
