@@ -40,3 +40,8 @@ def test_filter_reaches_the_scan(spark, small_root):
     from paysift.sources import Star
     text = plan_text(Star(spark, small_root).payments.where(F.col("bank_id") == 12).select("txn_id"))
     assert "PushedFilters: [IsNotNull(bank_id), EqualTo(bank_id,12)]" in text
+
+
+def test_orphan_check_counts_values_before_any_join(spark, small_root):
+    text = plan_text(jobs.orphan_foreign_keys(spark, small_root))
+    assert "LeftAnti" not in text
