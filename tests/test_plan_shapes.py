@@ -45,3 +45,9 @@ def test_filter_reaches_the_scan(spark, small_root):
 def test_orphan_check_counts_values_before_any_join(spark, small_root):
     text = plan_text(jobs.orphan_foreign_keys(spark, small_root))
     assert "LeftAnti" not in text
+
+
+def test_payer_profile_keeps_no_hash_table_of_slices(spark, small_root):
+    tree = plan_text(jobs.user_failure_profile(spark, small_root)).split("\n\n")[0]
+    # Partial and final, for the payers.
+    assert tree.count("HashAggregate") == 2
