@@ -24,14 +24,24 @@ PERIODS = [1, 3, 12]
 FIGURES = ["total", "failed", "revenue_lost"]
 
 
+def _together(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows dealt out by ``keys`` before they are grouped.
+
+    Bitmaps are thousands of times larger in memory than when compressed. So they aren't built before the shuffle, and the
+    shuffle's partitions, which look small, aren't merged.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def summarize(enriched: DataFrame) -> DataFrame:
     """Summaries of enriched payments per day, bank, mode and range of payer ids.
 
     Payments without a payer have a range of their own (NULL) with empty bitmaps.
     """
-    position = F.bitmap_bit_position("user_id")
-    return enriched.groupBy(F.to_date("txn_time").alias("day"), "bank_name", "mode_name",
-                            F.bitmap_bucket_number("user_id").alias("payer_range")).agg(
+    position, keys = F.bitmap_bit_position("user_id"), ["day", "bank_name", "mode_name", "payer_range"]
+    rows = enriched.select(F.to_date("txn_time").alias("day"), "bank_name", "mode_name", "user_id", "is_failed", "amount",
+                           F.bitmap_bucket_number("user_id").alias("payer_range"))
+    return _together(rows, keys).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total"), F.count_if("is_failed").alias("failed"),
         F.coalesce(F.sum(F.when(F.col("is_failed"), F.col("amount"))), F.lit(0)).cast(LOST_TYPE).alias("revenue_lost"),
         F.bitmap_construct_agg(position).alias("payers"),
@@ -78,7 +88,8 @@ def selection_kpis(summaries: DataFrame, periods: Sequence[int] = PERIODS) -> Da
         return [*[F.sum(c).alias(c) for c in FIGURES], *[F.bitmap_or_agg(c).alias(c) for c in merged]]
 
     # Days merge into months first, so that the longer periods combine few rows.
-    monthly = summaries.groupBy(F.trunc("day", "month").alias("held"), *names, "payer_range").agg(*added())
+    held = ["held", *names, "payer_range"]
+    monthly = _together(summaries.withColumn("held", F.trunc("day", "month")), held).groupBy(*held).agg(*added())
     # A month counts in its own period and in those ending up to ``months - 1`` months later.
     offers = F.array(*[F.struct(F.lit(length).alias("months"), F.lit(later).alias("later"))
                        for length in periods for later in range(length)])

@@ -51,3 +51,8 @@ def test_payer_profile_keeps_no_hash_table_of_slices(spark, small_root):
     tree = plan_text(jobs.user_failure_profile(spark, small_root)).split("\n\n")[0]
     # Partial and final, for the payers.
     assert tree.count("HashAggregate") == 2
+
+
+def test_payer_bitmaps_are_built_after_the_shuffle(spark, small_root):
+    from paysift.plans.selections import summarize
+    assert "REPARTITION_BY_NUM" in plan_text(summarize(jobs.enriched_payments(spark, small_root)))
