@@ -71,8 +71,12 @@ def read_filter_ready(spark: SparkSession, base: str) -> DataFrame:
 
 def file_ranges(table: DataFrame) -> DataFrame:
     """One row per file: its number, rows, and the least and greatest value of each filtered column."""
-    columns = ["txn_time", "bank_id", "mode_id", "status"]
-    ranges = [f(c).alias(f"{name}_{c}") for c in columns for name, f in (("min", F.min), ("max", F.max))]
-    files = table.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("rows"), *ranges)
+    columns, ranged = ["txn_time", "bank_id", "mode_id", "status"], [("min", F.min), ("max", F.max)]
+    # Least and greatest texts are found by sorting rows, so rows are first reduced to one per file and status.
+    parts = table.groupBy(F.col("_metadata.file_path").alias("file"), "status").agg(
+        F.count(F.lit(1)).alias("rows"), *[f(c).alias(f"{name}_{c}") for c in columns[:-1] for name, f in ranged])
+    files = parts.groupBy("file").agg(
+        F.sum("rows").alias("rows"), *[f(f"{name}_{c}").alias(f"{name}_{c}") for c in columns[:-1] for name, f in ranged],
+        *[f("status").alias(f"{name}_status") for name, f in ranged])
     number = F.row_number().over(W.partitionBy().orderBy("file")).alias("file_no")
-    return files.select(number, "rows", *[f"{name}_{c}" for c in columns for name in ("min", "max")])
+    return files.select(number, "rows", *[f"{name}_{c}" for c in columns for name, _ in ranged])

@@ -56,3 +56,12 @@ def test_payer_profile_keeps_no_hash_table_of_slices(spark, small_root):
 def test_payer_bitmaps_are_built_after_the_shuffle(spark, small_root):
     from paysift.plans.selections import summarize
     assert "REPARTITION_BY_NUM" in plan_text(summarize(jobs.enriched_payments(spark, small_root)))
+
+
+def test_file_ranges_sort_no_payments(spark, small_root):
+    from paysift.plans.layout import file_ranges
+    from paysift.sources import Star
+    tree = plan_text(file_ranges(Star(spark, small_root).payments)).split("\n\n")[0]
+    # The payments are aggregated in hash tables; only the few rows after that are sorted.
+    assert "Aggregate" in tree and tree.rindex("HashAggregate") > tree.rindex("SortAggregate")
+    assert tree.rindex("HashAggregate") > tree.rindex("- Sort")
