@@ -127,25 +127,38 @@ def held(fingerprint: Column) -> Column:
     return F.aggregate(first, F.lit(0).cast("long"), lambda n, cell: n + F.split(cell, ":")[2].cast("long"))
 
 
+def _by_id(rows: DataFrame) -> DataFrame:
+    """Rows dealt by ``id``, so that tables are built and compared without shuffling their cells, which take far more space
+    than the digests. Few bytes of digests make much work, so the partitions are not merged by size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
+
+
 def differences(texts: DataFrame, own: str, others: Sequence[str]) -> DataFrame:
     """``id``, ``pair`` (a place in ``others``) and ``apart``, how many digests only one of both lists has, where they differ."""
-    # Few bytes of digests make much work, so their partitions are not merged by size.
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found, left = None, texts.repartition(parts, "id")
+    found, stuck = None, None
+    left = texts.select("id", own, *others)
     for attempt in count():
-        tables = fingerprints(left, [own, *others], GROWTH ** attempt if attempt else 0)
-        pairs = tables.select("id", F.posexplode(F.array(*others)).alias("pair", "b"), F.col(own).alias("a"))
+        lists = _by_id(left)
+        tables = fingerprints(lists, [own, *others], GROWTH ** attempt if attempt else 0)
+        pair = F.posexplode(F.array(*others)).alias("pair", "b")
         if attempt:
-            pairs = pairs.join(stuck, ["id", "pair"], "left_semi")
-        # Behind a shuffle of these small rows, writing them doesn't repeat the peeling.
-        sizes = settled(differing(pairs).select(
-            "id", "pair", F.when(F.col("digests").isNotNull(), F.size("digests")).alias("apart")).repartition("id"))
-        done = sizes.where(F.col("apart").isNotNull())
+            pairs = tables.join(stuck, "id").select("id", pair, F.col(own).alias("a"), "stuck").where(
+                F.array_contains("stuck", F.col("pair"))).drop("stuck")
+        else:
+            pairs = tables.select("id", pair, F.col(own).alias("a"))
+        sizes = differing(pairs).groupBy("id").agg(F.collect_list(F.struct(
+            "pair", F.when(F.col("digests").isNotNull(), F.size("digests")).alias("apart"))).alias("sizes"))
+        again = F.exists("sizes", lambda pair: pair["apart"].isNull())
+        # Only lists that need larger tables are kept. Behind a shuffle, writing the rows doesn't repeat the peeling.
+        sizes = settled(sizes.join(lists, "id").select(
+            "id", "sizes", again.alias("again"), *[F.when(again, F.col(name)).alias(name) for name in (own, *others)]
+        ).repartition("id"))
+        done = sizes.select("id", F.inline("sizes")).where(F.col("apart").isNotNull())
         found = done if found is None else found.union(done)
-        stuck = sizes.where(F.col("apart").isNull()).select("id", "pair")
-        if stuck.isEmpty():
+        left = sizes.where("again").select("id", own, *others)
+        stuck = sizes.where("again").select("id", F.filter("sizes", lambda pair: pair["apart"].isNull())["pair"].alias("stuck"))
+        if left.isEmpty():
             return found
-        left = texts.join(stuck.select("id").distinct(), "id", "left_semi").repartition(parts, "id")
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
@@ -194,15 +207,16 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     edited = F.concat(F.substring("text", F.lit(1), size - cut), F.substring("next_text", F.lit(1), cut))
     rows = settled(with_next_text(docs).select(
         "doc_id", size.cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
-        digests(F.col("text")).alias("own"), digests(edited).alias("edited"), digests(F.col("next_text")).alias("next")))
+        digests(F.col("text")).alias("own"), digests(edited).alias("edited"), digests(F.col("next_text")).alias("next")
+    ).select("*", *[F.size(name).alias(f"n_{name}") for name in ("own", "edited", "next")]))
     # The rows are settled, so these numbers stay the same wherever they are computed.
     rows = rows.withColumn("id", F.monotonically_increasing_id())
     apart = differences(rows, "own", ["edited", "next"]).groupBy("id").agg(*[
         F.sum(F.when(F.col("pair") == i, F.col("apart"))).alias(f"from_{other}") for i, other in enumerate(("edited", "next"))])
-    tables = fingerprints(rows, ["own", "edited"]).withColumnsRenamed({"own": "fingerprint", "edited": "edited_fingerprint"})
+    tables = fingerprints(_by_id(rows.select("id", "own", "edited")), ["own", "edited"]).withColumnsRenamed({"own": "fingerprint", "edited": "edited_fingerprint"})
 
     def likeness(other: str) -> Column:
-        both, differ = F.size("own") + F.size(other), F.coalesce(f"from_{other}", F.lit(0))
+        both, differ = F.col("n_own") + F.col(f"n_{other}"), F.coalesce(f"from_{other}", F.lit(0))
         return F.when(both == 0, 1.0).otherwise((both - differ) / (both + differ)).alias(f"near_{other}")
 
     def written(name: str) -> Column:

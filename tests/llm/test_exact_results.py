@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import os
 import random
+import re
 import struct
 import zlib
 
@@ -161,6 +162,13 @@ def test_fingerprints_of_edits_equal_a_comparison_of_all_pieces(make_docs):
         assert abs(r["near_edited"] - alike(text, edit)) < 1e-9 and abs(r["near_next"] - alike(text, after)) < 1e-9
 
 
+def test_cells_of_fingerprints_are_not_shuffled(make_docs, capsys):
+    rows = fingerprints.fingerprint_edits(make_docs([(i, " ".join(invented_words(980 + i, 40))) for i in range(20)]))
+    rows.explain()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", capsys.readouterr().out)
+    assert shuffles and not [keys for keys in shuffles if "cell#" in keys]
+
+
 def test_likeness_follows_from_the_returned_fingerprints(make_docs):
     docs = make_docs([(i, " ".join(invented_words(950 + i, 400))) for i in range(20)])
     rows = fingerprints.fingerprint_edits(docs)
