@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.functions import pct
-from paysift.streaming.versions import (delta_sink, payment_stream, read_totals, run_available,
-                                        version_state)
+from paysift.streaming.versions import delta_sink, payment_stream, read_totals, run_available
 
-STATE_PAYLOAD = ["bank_id", "txn_time", "status", "amount"]
+VERSION_COLUMNS = ["txn_id", "ingested_at", "bank_id", "txn_time", "status", "amount"]
 
 
 def _window_keys(minutes: int):
@@ -31,9 +30,9 @@ def _bank_window_keys(minutes: int):
 
 
 def _run(spark: SparkSession, source: str, work_dir: str, keys, max_files_per_trigger: int | None) -> str:
-    target = f"{work_dir}/deltas"
-    state = version_state(payment_stream(spark, source, max_files_per_trigger), STATE_PAYLOAD)
-    run_available(state, delta_sink(target, keys), f"{work_dir}/checkpoint")
+    target, checkpoint = f"{work_dir}/deltas", f"{work_dir}/checkpoint"
+    stream = payment_stream(spark, source, max_files_per_trigger).select(*VERSION_COLUMNS)
+    run_available(stream, delta_sink(target, f"{checkpoint}/versions", keys), checkpoint)
     return target
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from paysift.operators import diagnostics as dx
 from paysift.operators import versions as vx
 from paysift.sources import Star
@@ -81,3 +83,9 @@ def test_bank_alert_thresholds_and_late_corrections(spark, scratch):
     second = {r["bank_name"]: (r["total"], r["failed"])
               for r in sa.stream_bank_alerts(spark, f"{src}/part*/*.parquet", work, banks).collect()}
     assert second == {"Aravali Union Bank": (20, 6), "Nilgiri Commerce Bank": (20, 6)}
+
+
+def test_ingest_keeps_no_payments_in_memory(spark, small_root, scratch):
+    sv.stream_ingest_payments(spark, sv.source_glob(small_root), scratch)
+    folder = scratch.removeprefix("file:")
+    assert os.path.isdir(f"{folder}/checkpoint/offsets") and not os.path.exists(f"{folder}/checkpoint/state")
