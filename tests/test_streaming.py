@@ -89,3 +89,10 @@ def test_ingest_keeps_no_payments_in_memory(spark, small_root, scratch):
     sv.stream_ingest_payments(spark, sv.source_glob(small_root), scratch)
     folder = scratch.removeprefix("file:")
     assert os.path.isdir(f"{folder}/checkpoint/offsets") and not os.path.exists(f"{folder}/checkpoint/state")
+
+
+def test_window_stream_logs_each_payment_once(spark, small_root, scratch):
+    sa.stream_failure_windows(spark, sv.source_glob(small_root), scratch)
+    log = spark.read.parquet(f"{scratch}/checkpoint/versions")
+    assert log.count() == vx.current_payments(Star(spark, small_root).payments).count()
+    assert log.where("old IS NOT NULL").isEmpty()
