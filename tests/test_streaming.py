@@ -83,6 +83,9 @@ def test_bank_alert_thresholds_and_late_corrections(spark, scratch):
     second = {r["bank_name"]: (r["total"], r["failed"])
               for r in sa.stream_bank_alerts(spark, f"{src}/part*/*.parquet", work, banks).collect()}
     assert second == {"Aravali Union Bank": (20, 6), "Nilgiri Commerce Bank": (20, 6)}
+    # Only the corrected payment was looked up and logged again, with the version that it replaces.
+    log = spark.read.parquet(f"{work}/checkpoint/versions").where("epoch = 1")
+    assert [(r["txn_id"], r["old"]["status"], r["new"]["status"]) for r in log.collect()] == [(310, "SUCCESS", "FAILED")]
 
 
 def test_ingest_keeps_no_payments_in_memory(spark, small_root, scratch):
