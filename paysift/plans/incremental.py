@@ -87,13 +87,20 @@ def _read(spark: SparkSession, work_dir: str, versions: list[str], table: str) -
     return spark.read.parquet(*[version_path(work_dir, version, table) for version in versions])
 
 
-def apply_to_folder(spark: SparkSession, work_dir: str, incoming: DataFrame) -> None:
-    """Merge one increment of payment versions into the tables of ``work_dir``, which may be new."""
+def apply_to_folder(spark: SparkSession, work_dir: str, incoming: DataFrame,
+                    touched: tuple[DataFrame, int] | None = None) -> None:
+    """Merge one increment of payment versions into the tables of ``work_dir``, which may be new.
+
+    ``touched`` can hold what the first so many increments have of the payments in ``incoming``, to be read instead of them.
+    """
     done = published_versions(spark, work_dir)
     version = f"{len(done):08d}-{uuid.uuid4().hex[:8]}"
     if done:
-        changed, agg = apply_increment(_read(spark, work_dir, done, "versions"),
-                                       _read(spark, work_dir, done[-1:], "aggregate"), incoming)
+        state, since = touched or (None, 0)
+        if done[since:]:
+            later = _read(spark, work_dir, done[since:], "versions")
+            state = later if state is None else state.unionByName(later)
+        changed, agg = apply_increment(state, _read(spark, work_dir, done[-1:], "aggregate"), incoming)
     else:
         changed, agg = incoming, None
     changed.write.parquet(version_path(work_dir, version, "versions"))
@@ -113,6 +120,11 @@ def maintain_daily_aggregates(spark: SparkSession, current: DataFrame, valid_row
     valid_rows = spark.read.parquet(path)
     periods = [r[0] for r in valid_rows.select("_period").distinct().orderBy("_period").collect()]
     apply_to_folder(spark, work_dir, payment_versions(current))
+    # The feed touches few payments. Their versions are picked out once, so that increments don't each read all payments.
+    done = published_versions(spark, work_dir)
+    path = f"{work_dir}/touched/{uuid.uuid4().hex}"
+    _read(spark, work_dir, done, "versions").join(valid_rows.select("txn_id"), "txn_id", "left_semi").write.parquet(path)
+    touched = spark.read.parquet(path), len(done)
     for p in periods:
-        apply_to_folder(spark, work_dir, latest_feed_versions(valid_rows.where(F.col("_period") == F.lit(p))))
+        apply_to_folder(spark, work_dir, latest_feed_versions(valid_rows.where(F.col("_period") == F.lit(p))), touched)
     return _read(spark, work_dir, published_versions(spark, work_dir)[-1:], "aggregate")

@@ -89,6 +89,14 @@ def test_incremental_aggregate_survives_reruns_and_stops(spark, scratch, monkeyp
         assert sorted(inc.maintain_daily_aggregates(spark, current, batch, scratch).collect()) == both
 
 
+def test_increments_look_up_only_payments_of_the_feed(spark, scratch):
+    current = frame(spark, "payments", [payment(i, "SUCCESS") for i in range(1, 40)])
+    feed = fd.ingest_payment_feed(feed_of(spark, [line("b1", 1, txn_id="6", status="FAILED", reason_id="1")]), lookups(spark))
+    result = inc.maintain_daily_aggregates(spark, current, feed, scratch)
+    assert [(r["total"], r["failed"]) for r in result.collect()] == [(39, 1)]
+    assert [r["txn_id"] for r in spark.read.parquet(f"{scratch}/touched/*").collect()] == [6]
+
+
 def test_merging_an_older_batch_again_changes_nothing(spark, scratch):
     lk = lookups(spark)
     fl.publish_payments(spark, frame(spark, "payments", [payment(5)]), scratch)
